@@ -155,3 +155,22 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     age = completed_years(F.when(ok, birth_date("dob")), as_of)
     route = F.when(ok, F.when(is_even(age), "even").otherwise("odd"))
     return classified.select("partition", "offset", route.alias("route"), "reason")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what resume_positions returns; the tests compare the Spark report with it.
+RESUME_POSITIONS_SQL = """
+WITH c AS (
+  SELECT topic, "partition", arg_max(next_offset, batch_id) AS committed_offset
+  FROM offset_commits GROUP BY topic, "partition"),
+r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+f AS (SELECT topic, "partition", min("offset") AS first_offset FROM r GROUP BY topic, "partition"),
+p AS (
+  SELECT coalesce(c.topic, f.topic) AS topic, coalesce(c."partition", f."partition") AS "partition",
+    coalesce(c.committed_offset, f.first_offset) AS resume_offset,
+    c.committed_offset IS NOT NULL AS committed
+  FROM c FULL JOIN f ON c.topic = f.topic AND c."partition" = f."partition")
+SELECT p.topic, p."partition", p.resume_offset, count(r."offset") AS pending, p.committed
+FROM p LEFT JOIN r ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" >= p.resume_offset
+GROUP BY p.topic, p."partition", p.resume_offset, p.committed
+"""

@@ -53,86 +53,127 @@ def _folder_path(root: str, folder: str) -> str:
     return os.path.join(root, *folder.split("/"))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def mark_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file; False when it already existed."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    fs.create(p, True).close()
+    return True
+
+
+def _tasks(df: DataFrame) -> int:
+    """Writer tasks for a many-folder write: one per core of the cluster.
+    An explicit count keeps adaptive execution from folding a small input
+    into one task that would create every folder alone."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _write(df: DataFrame, path: str, parts: list[str], replace: bool = True) -> None:
+    """Write partitioned text.  With ``replace`` the partitions present are
+    overwritten (dynamic partition overwrite) and others kept; without it
+    files are only added, which commits about twice as fast when the
+    partitions are known to be new."""
+    writer = df.write.option("maxRecordsPerFile", 0).partitionBy(*parts)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.text(path)
+
+
 def write_window_lines(
     lines: DataFrame,
     root: str,
-    folders: Iterable[str],
+    folders: Iterable[str] | None = None,
     batch_id: int | None = None,
+    replace: bool = True,
 ) -> None:
     """The stateless sink: write each line into its route folder and window.
 
-    ``lines`` has ``folder``, ``window_start`` and ``value``, plus ``batch``
-    when ``batch_id`` is None (a recorded log of several micro-batches).
-    Each micro-batch goes to its own ``batch=`` sub-folder with dynamic
-    partition overwrite, so writing a micro-batch again replaces its files.
+    ``lines`` has ``window_start`` and ``value``, ``folder`` when
+    ``folders`` names the route folders (otherwise ``route`` and one
+    ``route=`` folder per route), and ``batch`` when ``batch_id`` is None
+    (a recorded log of several micro-batches).  Each micro-batch goes to its
+    own ``batch=`` sub-folder with dynamic partition overwrite, so writing a
+    micro-batch again replaces its files and adds no lines.  Pass
+    ``replace=False`` only when the micro-batch was never written before.
+
+    Lines are hash-partitioned by route, window and micro-batch first, so
+    each of those gets exactly one file, written by one task.
     """
+    n = _tasks(lines)
     df = lines.withColumn("window", window_label("window_start"))
     if batch_id is not None:
         df = df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    if folders is None:
+        out = df.select("value", "route", "window", "batch").repartition(n, "route", "window", "batch")
+        _write(out, root, ["route", "window", "batch"], replace)
+        return
     for folder in folders:
-        (
-            df.where(F.col("folder") == folder)
-            .select("value", "window", "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", 0)
-            .partitionBy("window", "batch")
-            .text(_folder_path(root, folder))
-        )
-
-
-def write_window_files(lines: DataFrame, root: str, folders: Iterable[str]) -> None:
+        sub = df.where(F.col("folder") == folder).select("value", "window", "batch")
+        _write(sub.repartition(n, "window", "batch"), _folder_path(root, folder), ["window", "batch"], replace)
+
+
+def write_window_files(lines: DataFrame, root: str, folders: Iterable[str] | None = None) -> None:
     """Write each route folder and window as exactly one file.
 
-    Rows are hash-partitioned by window first, so every window is written
-    by one task; only the windows present are replaced, others are left
-    untouched.
+    Rows are hash-partitioned by route and window first, so every window is
+    written by a single task; only the windows present are replaced, others
+    are left untouched.  ``folders`` as in :func:`write_window_lines`.
     """
     df = lines.withColumn("window", window_label("window_start"))
+    if folders is None:
+        out = df.select("value", "route", "window").repartition("route", "window")
+        _write(out, root, ["route", "window"])
+        return
     for folder in folders:
-        (
-            df.where(F.col("folder") == folder)
-            .select("value", "window")
-            .repartition("window")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", 0)
-            .partitionBy("window")
-            .text(_folder_path(root, folder))
-        )
+        sub = df.where(F.col("folder") == folder).select("value", "window").repartition("window")
+        _write(sub, _folder_path(root, folder), ["window"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.txt")
+        .text(path)
+        .select(F.col("_metadata.file_path").alias("file"), "value")
+    )
 
 
-def read_window_lines(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
-    """Every line under the route folders, with ``folder``, ``window_start``
-    and the ``file`` it was read from."""
-    parts = []
-    for folder in folders:
-        path = _folder_path(root, folder)
-        if not _exists(spark, path):
-            continue
-        df = (
-            spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.txt")
-            .text(path)
-            .select(
-                F.lit(folder).alias("folder"),
-                F.col("_metadata.file_path").alias("file"),
-                "value",
-            )
-        )
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], "folder STRING, file STRING, value STRING, window_start TIMESTAMP")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+_EMPTY = "folder STRING, route STRING, file STRING, value STRING, window_start TIMESTAMP"
+
+
+def read_window_lines(spark: SparkSession, root: str, folders: Iterable[str] | None = None) -> DataFrame:
+    """Every line under the route folders, with ``folder`` (or ``route``
+    when the folders are ``route=`` partitions), ``window_start`` and the
+    ``file`` it was read from."""
+    if folders is None:
+        if not _exists(spark, root):
+            return spark.createDataFrame([], _EMPTY).drop("folder")
+        out = _read_text(spark, root).withColumn("route", F.regexp_extract("file", r"/route=([^/]+)/", 1))
+    else:
+        parts = []
+        for folder in folders:
+            path = _folder_path(root, folder)
+            if _exists(spark, path):
+                parts.append(_read_text(spark, path).withColumn("folder", F.lit(folder)))
+        if not parts:
+            return spark.createDataFrame([], _EMPTY).drop("route")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
     return out.withColumn("window_start", label_start(F.regexp_extract("file", WINDOW_PATTERN, 1)))
 
 
@@ -140,7 +181,7 @@ def compact_windows(
     spark: SparkSession,
     staging_root: str,
     final_root: str,
-    folders: Iterable[str],
+    folders: Iterable[str] | None = None,
     closed_at_micros: int | None = None,
     length_micros: int = 60_000_000,
 ) -> None:
@@ -150,7 +191,7 @@ def compact_windows(
     (every window when None).  Rerunning rewrites the same windows into the
     same single files; windows not yet closed are left for a later run.
     """
-    folders = list(folders)
+    folders = None if folders is None else list(folders)
     lines = read_window_lines(spark, staging_root, folders)
     if closed_at_micros is not None:
         end = F.unix_micros("window_start") + F.lit(length_micros)
