@@ -7,6 +7,8 @@ stored offset.  Everything at or above the resume offset is still owed.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,11 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
         "committed",
     )
+
+
+def starting_offsets_json(positions: DataFrame, topic: str) -> str:
+    """Kafka ``startingOffsets`` that resume each partition of ``topic`` at
+    its resume offset.  The table has one row per partition, so collecting
+    it to build the option is bounded by the partition count."""
+    rows = positions.where(F.col("topic") == topic).select("partition", "resume_offset").collect()
+    return json.dumps({topic: {str(r["partition"]): int(r["resume_offset"]) for r in rows}})

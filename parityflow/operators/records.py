@@ -18,13 +18,18 @@ RECORD_ID = ("topic", "partition", "offset")
 def distinct_records(records: DataFrame) -> DataFrame:
     """Count each stored record once.
 
-    Rows equal in (topic, partition, offset) are copies of one record, so a
-    repeated position is kept once; producer retries sit at other offsets and
-    stay separate.  In batch this is a shuffle on the position, which is
-    spread evenly however skewed the message keys are; the map side already
-    drops copies within a task.
+    Rows equal in (topic, partition, offset) are copies of one record in
+    every column, so a repeated position is kept once by dropping repeated
+    rows; producer retries sit at other offsets and stay separate.  The
+    input should already be narrowed to the columns the caller needs (with
+    the position among them): the rows are then shuffled by their hash,
+    which spreads evenly however skewed the message keys are, and copies are
+    dropped by a hash aggregation (map side first), with no sort.
     """
-    return records.dropDuplicates(list(RECORD_ID))
+    missing = [c for c in ("partition", "offset") if c not in records.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record position, missing {missing}")
+    return records.distinct()
 
 
 def message_strings(records: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def with_window(df: DataFrame, time_col: str = "ts", length: str = WINDOW_LENGTH
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once: a redelivered micro-batch repeats its line ids."""
-    return lines.dropDuplicates(["line_id"])
+    """Each line once: a redelivered micro-batch repeats its line ids, and
+    rows equal in ``line_id`` are equal in every column, so repeated rows are
+    dropped (a hash aggregation over the columns selected so far)."""
+    return lines.distinct()
 
 
 def batch_watermarks(lines: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def with_batch_watermark(lines: DataFrame, length: str = WINDOW_LENGTH) -> DataF
     """Distinct lines with their window, their batch's watermark and
     ``late`` (true when the window ended at or before it)."""
     dl = with_window(distinct_lines(lines), "ts", length)
-    marks = batch_watermarks(dl)
+    # Redelivered lines repeat the batch id and time of their first
+    # delivery, so the per-batch maxima need no dedup.
+    marks = batch_watermarks(lines.select("batch_id", "ts"))
     joined = join_small(dl, marks, on="batch_id", how="left")
     late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
     return joined.withColumn("late", late)

@@ -18,16 +18,17 @@ from parityflow.operators.people import classified_messages, enriched, routed
 from parityflow.operators.records import decoded, message_strings, rejects, valid
 from parityflow.operators.routing import filter_routes, is_even, with_encoded
 from parityflow.operators.routing import rekey_by_uid as rekey
-from parityflow.plans.tables import DEFAULT_AS_OF, table, topic_records
+from parityflow.plans.tables import DEFAULT_AS_OF, MESSAGE_COLUMNS, table, topic_records
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classified_messages(topic_records(spark, tables_dir))
+    return classified_messages(topic_records(spark, tables_dir, columns=MESSAGE_COLUMNS))
 
 
 def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and value bytes of each distinct input record as UTF-8 text."""
-    return message_strings(topic_records(spark, tables_dir)).select("partition", "offset", "key", "value")
+    records = topic_records(spark, tables_dir, columns=["partition", "offset", "key", "value"])
+    return message_strings(records).select("partition", "offset", "key", "value")
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume offset, records still waiting and commit flag per partition
     of a stopped consumer."""
     commits = table(spark, tables_dir, "offset_commits")
-    records = topic_records(spark, tables_dir, topic=None).select("topic", "partition", "offset")
+    records = topic_records(spark, tables_dir, topic=None, columns=["topic", "partition", "offset"])
     return positions_report(commits, records)
 
 
@@ -146,10 +147,10 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     """The input records a restarted job still owes, from each partition's
     resume offset onward, with their route or their reject reason."""
     commits = table(spark, tables_dir, "offset_commits")
-    all_records = topic_records(spark, tables_dir, topic=None).select("topic", "partition", "offset")
+    all_records = topic_records(spark, tables_dir, topic=None, columns=["topic", "partition", "offset"])
     positions = resume_offsets(commits, all_records).cache()
     n = positions.count()
-    records = topic_records(spark, tables_dir)
+    records = topic_records(spark, tables_dir, columns=["topic"] + MESSAGE_COLUMNS)
     classified = classified_messages(owed(records, positions, rows=n))
     ok = F.col("reason").isNull()
     age = completed_years(F.when(ok, birth_date("dob")), as_of)

@@ -18,9 +18,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def topic_records(spark: SparkSession, tables_dir: str, topic: str | None = INPUT_TOPIC) -> DataFrame:
-    """Distinct stored records of the input topic."""
-    return read_topic_table(spark, table_path(tables_dir, "topic_records"), topic)
+# The columns the message reports read.
+MESSAGE_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
+
+
+def topic_records(
+    spark: SparkSession, tables_dir: str, topic: str | None = INPUT_TOPIC, columns: list[str] | None = None
+) -> DataFrame:
+    """Distinct stored records of the input topic (all topics when None),
+    narrowed to ``columns``."""
+    return read_topic_table(spark, table_path(tables_dir, "topic_records"), topic, columns)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -18,13 +18,13 @@ from parityflow.sources.text_files import compact_windows, read_window_lines, wr
 from parityflow.sources.workdir import fresh_dir
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "line_batches").select("line_id", "batch_id", "ts", "route", "value")
+def _lines(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("line_id", "batch_id", "ts", "route", "value")) -> DataFrame:
+    return table(spark, tables_dir, "line_batches").select(*columns)
 
 
 def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct line with its one-minute window."""
-    df = W.with_window(W.distinct_lines(_lines(spark, tables_dir)))
+    df = W.with_window(W.distinct_lines(_lines(spark, tables_dir, ("line_id", "ts", "route"))))
     return df.select("line_id", "route", "window_start", "window_end")
 
 
@@ -67,12 +67,12 @@ def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_dropped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines an emit-on-close window drops, with the watermark they missed."""
-    return W.late_lines(_lines(spark, tables_dir))
+    return W.late_lines(_lines(spark, tables_dir, ("line_id", "batch_id", "ts", "route")))
 
 
 def window_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and delivering micro-batches per route and window."""
-    return W.window_manifest(_lines(spark, tables_dir))
+    return W.window_manifest(_lines(spark, tables_dir, ("line_id", "batch_id", "ts", "route")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

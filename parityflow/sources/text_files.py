@@ -143,11 +143,27 @@ def write_window_files(lines: DataFrame, root: str, folders: Iterable[str] | Non
         _write(sub, _folder_path(root, folder), ["window"])
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All ``.txt`` files below ``path``.  The sub-folders are handed to
+    Spark as separate paths, so many of them are listed by a parallel job
+    instead of one by one on the driver."""
+    paths = _children(spark, path)
+    while len(paths) == 1:
+        deeper = _children(spark, paths[0])
+        if not deeper:
+            break
+        paths = deeper
+    if not paths:
+        paths = [path]
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.txt")
-        .text(path)
+        .text(paths)
         .select(F.col("_metadata.file_path").alias("file"), "value")
     )
 

@@ -16,14 +16,23 @@ from parityflow.schema import INPUT_TOPIC, TOPIC_SCHEMA
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
-def read_topic_table(spark: SparkSession, path: str, topic: str | None = INPUT_TOPIC) -> DataFrame:
+def read_topic_table(
+    spark: SparkSession,
+    path: str,
+    topic: str | None = INPUT_TOPIC,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """The stored records of one topic (all topics when ``topic`` is None),
-    each (topic, partition, offset) once.  The topic filter and the column
-    selection reach the Parquet scan."""
-    df = spark.read.parquet(path).select(*TOPIC_COLUMNS)
+    each (topic, partition, offset) once, with only ``columns`` (all source
+    columns by default).  The topic filter and the column selection reach
+    the Parquet scan, and only the selected columns are shuffled."""
+    df = spark.read.parquet(path)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return distinct_records(df)
+    cols = list(columns or TOPIC_COLUMNS)
+    if topic is None and "topic" not in cols:
+        cols = ["topic"] + cols
+    return distinct_records(df.select(*cols))
 
 
 def read_topic_stream(
