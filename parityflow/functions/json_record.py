@@ -61,71 +61,67 @@ def parse_person(value: Column | str) -> Column:
     )
 
 
-def _absent(field: Column) -> Column:
-    """A field that is missing or JSON null."""
-    return field.isNull() | F.is_variant_null(field)
-
-
 def field_text(field: Column) -> Column:
     """Text of a variant field: strings as they are, numbers and booleans as
     their JSON text (decimals in shortest form), null when absent or null."""
     return F.try_variant_get(field, "$", "string")
 
 
-def _nested(field: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(field).rlike(r"^(OBJECT|ARRAY)"), F.lit(False))
+def field_columns(parsed: Column) -> list[Column]:
+    """Per-row facts about the parsed fields, each computed once: the text
+    of every field (``uid`` ... ``dob``, ``_age_text``), the variant type of
+    every field (``_kind_<field>``), the age as an integer (``_age_int``),
+    and the parse flags ``_malformed`` and ``_unknown``."""
+    v = parsed["v"]
+    keys = parsed["keys"]
+    cols = [field_text(v[f]).alias(f) for f in TEXT_FIELDS]
+    cols.append(field_text(v["age"]).alias("_age_text"))
+    cols += [F.schema_of_variant(v[f]).alias(f"_kind_{f}") for f in PERSON_FIELDS]
+    cols.append(F.try_variant_get(v["age"], "$", "int").alias("_age_int"))
+    cols.append((v.isNull() | v[CORRUPT].isNotNull() | keys.isNull()).alias("_malformed"))
+    known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
+    cols.append(F.coalesce(F.size(F.array_except(keys, known)) > 0, F.lit(False)).alias("_unknown"))
+    return cols
 
 
-def _age_ok(age: Column) -> Column:
-    kind = F.schema_of_variant(age)
-    number_ok = kind.rlike(_NUMBER_TYPES) & F.try_variant_get(age, "$", "int").isNotNull()
-    text = F.try_variant_get(age, "$", "string")
-    string_ok = (kind == "STRING") & text.rlike(_WHOLE_NUMBER) & text.try_cast("int").isNotNull()
-    return _absent(age) | F.coalesce(number_ok | string_ok, F.lit(False))
+def _nested(kind: Column) -> Column:
+    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
-def age_in(age: Column) -> Column:
+def age_in() -> Column:
     """The age a message carries, truncated to an integer; null when absent,
-    null or text."""
-    kind = F.schema_of_variant(age)
-    return F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(age, "$", "int"))
+    null or text.  Reads the columns of :func:`field_columns`."""
+    return F.when(F.col("_kind_age").rlike(_NUMBER_TYPES), F.col("_age_int"))
 
 
-def reject_reason(value: Column, parsed: Column) -> Column:
+def reject_reason(value: Column) -> Column:
     """The first reason a message cannot become a person, or null.
 
-    ``value`` is the message text and ``parsed`` the struct of
-    :func:`parse_person`.  Repeated keys resolve to the last occurrence.
+    ``value`` is the message text; the other inputs are the columns of
+    :func:`field_columns`.  Repeated keys resolve to the last occurrence.
     """
-    v = parsed["v"]
-    keys = parsed["keys"]
-    fields = {f: v[f] for f in PERSON_FIELDS}
-    malformed = v.isNull() | v[CORRUPT].isNotNull() | keys.isNull()
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(f) for f in PERSON_FIELDS]))) > 0
+    kind = {f: F.col(f"_kind_{f}") for f in PERSON_FIELDS}
     wrong_type = F.lit(False)
     for f in PERSON_FIELDS:
-        wrong_type = wrong_type | _nested(fields[f])
-    wrong_type = wrong_type | ~_age_ok(fields["age"])
-    dob_text = field_text(fields["dob"])
+        wrong_type = wrong_type | _nested(kind[f])
+    age_kind, age_text = kind["age"], F.col("_age_text")
+    number_ok = age_kind.rlike(_NUMBER_TYPES) & F.col("_age_int").isNotNull()
+    string_ok = (age_kind == "STRING") & age_text.rlike(_WHOLE_NUMBER) & age_text.try_cast("int").isNotNull()
+    age_absent = age_kind.isNull() | (age_kind == "VOID")
+    wrong_type = wrong_type | ~(age_absent | F.coalesce(number_ok | string_ok, F.lit(False)))
+    dob_absent = kind["dob"].isNull() | (kind["dob"] == "VOID")
+    uid_absent = kind["uid"].isNull() | (kind["uid"] == "VOID")
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(malformed, F.lit("malformed_json"))
-        .when(unknown, F.lit("unknown_field"))
+        .when(F.col("_malformed"), F.lit("malformed_json"))
+        .when(F.col("_unknown"), F.lit("unknown_field"))
         .when(wrong_type, F.lit("wrong_type"))
-        .when(_absent(fields["dob"]), F.lit("missing_dob"))
-        .when(~F.coalesce(dob_text.rlike(DOB_PATTERN), F.lit(False)), F.lit("bad_dob"))
-        .when(_absent(fields["uid"]), F.lit("missing_uid"))
+        .when(dob_absent, F.lit("missing_dob"))
+        .when(~F.coalesce(F.col("dob").rlike(DOB_PATTERN), F.lit(False)), F.lit("bad_dob"))
+        .when(uid_absent, F.lit("missing_uid"))
     )
 
 
-def person_columns(parsed: Column) -> list[Column]:
-    """The text fields and the carried age of a parsed message."""
-    v = parsed["v"]
-    cols = [field_text(v[f]).alias(f) for f in TEXT_FIELDS]
-    cols.append(age_in(v["age"]).alias("age_in"))
-    return cols
-
-
 def encode_person(
     uid: Column | str = "uid",
     name: Column | str = "name",

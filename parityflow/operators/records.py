@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parityflow.functions.json_record import parse_person, person_columns, reject_reason
+from parityflow.functions.json_record import age_in, field_columns, parse_person, reject_reason
+from parityflow.schema import TEXT_FIELDS
 from parityflow.functions.text import utf8_text
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -51,16 +52,18 @@ def classify(messages: DataFrame) -> DataFrame:
     absent or null), ``age_in`` (the carried age) and ``reason`` (null for a
     valid record).  The JSON is parsed exactly once per row: the parse sits
     behind a generator, so the optimizer cannot copy it into each predicate
-    that later filters on the reason.
+    that later filters on the reason; the type of each field is then taken
+    once and shared by every check.
     """
     parsed = messages.select(
         "*", F.explode(F.array(parse_person(F.col("value")))).alias("_parsed")
     )
-    p = F.col("_parsed")
-    return parsed.select(
-        *[c for c in messages.columns],
-        *person_columns(p),
-        reject_reason(F.col("value"), p).alias("reason"),
+    facts = parsed.select(*messages.columns, *field_columns(F.col("_parsed")))
+    return facts.select(
+        *messages.columns,
+        *TEXT_FIELDS,
+        age_in().alias("age_in"),
+        reject_reason(F.col("value")).alias("reason"),
     )
 
 
