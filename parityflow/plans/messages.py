@@ -139,16 +139,18 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume offset, records still waiting and commit flag per partition
     of a stopped consumer."""
     commits = table(spark, tables_dir, "offset_commits")
-    records = topic_records(spark, tables_dir, topic=None, columns=["topic", "partition", "offset"])
-    return positions_report(commits, records)
+    # The earliest offset and the distinct count of offsets do not change
+    # with stored copies, so the positions are read without a dedup shuffle.
+    positions = table(spark, tables_dir, "topic_records").select("topic", "partition", "offset")
+    return positions_report(commits, positions)
 
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The input records a restarted job still owes, from each partition's
     resume offset onward, with their route or their reject reason."""
     commits = table(spark, tables_dir, "offset_commits")
-    all_records = topic_records(spark, tables_dir, topic=None, columns=["topic", "partition", "offset"])
-    positions = resume_offsets(commits, all_records).cache()
+    stored = table(spark, tables_dir, "topic_records").select("topic", "partition", "offset")
+    positions = resume_offsets(commits, stored).cache()
     n = positions.count()
     records = topic_records(spark, tables_dir, columns=["topic"] + MESSAGE_COLUMNS)
     classified = classified_messages(owed(records, positions, rows=n))

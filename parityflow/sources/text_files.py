@@ -193,6 +193,33 @@ def read_window_lines(spark: SparkSession, root: str, folders: Iterable[str] | N
     return out.withColumn("window_start", label_start(F.regexp_extract("file", WINDOW_PATTERN, 1)))
 
 
+def read_windows(spark: SparkSession, root: str, windows: Iterable[tuple[str, str]]) -> DataFrame:
+    """The lines of the named (folder, window label) folders only, with
+    ``folder``, ``window_start`` and ``file``.  Only those folders are
+    listed, in parallel.  Every named folder must exist (they come from the
+    record of what the sink wrote)."""
+    by_folder: dict[str, list[str]] = {}
+    for folder, label in windows:
+        path = os.path.join(_folder_path(root, folder), f"window={label}")
+        by_folder.setdefault(folder, []).append(path)
+    parts = []
+    for folder, paths in by_folder.items():
+        df = (
+            spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.txt")
+            .text(paths)
+            .select(F.col("_metadata.file_path").alias("file"), "value")
+            .withColumn("folder", F.lit(folder))
+        )
+        parts.append(df)
+    if not parts:
+        return spark.createDataFrame([], _EMPTY).drop("route")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("window_start", label_start(F.regexp_extract("file", WINDOW_PATTERN, 1)))
+
+
 def compact_windows(
     spark: SparkSession,
     staging_root: str,
@@ -200,15 +227,21 @@ def compact_windows(
     folders: Iterable[str] | None = None,
     closed_at_micros: int | None = None,
     length_micros: int = 60_000_000,
+    windows: Iterable[tuple[str, str]] | None = None,
 ) -> None:
     """Rewrite each closed window of the stateless sink as one file.
 
     A window is closed when its end is at or before ``closed_at_micros``
-    (every window when None).  Rerunning rewrites the same windows into the
-    same single files; windows not yet closed are left for a later run.
+    (every window when None).  With ``windows`` (folder, label) pairs only
+    those folders are read and rewritten; otherwise every window under the
+    route folders is.  Rerunning rewrites the same windows into the same
+    single files; windows not yet closed are left for a later run.
     """
     folders = None if folders is None else list(folders)
-    lines = read_window_lines(spark, staging_root, folders)
+    if windows is not None:
+        lines = read_windows(spark, staging_root, windows)
+    else:
+        lines = read_window_lines(spark, staging_root, folders)
     if closed_at_micros is not None:
         end = F.unix_micros("window_start") + F.lit(length_micros)
         lines = lines.where(end <= F.lit(closed_at_micros))
