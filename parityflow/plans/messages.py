@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.functions.dates import birth_date, completed_years, minute_start, utc_date
-from parityflow.operators.commits import owed, resume_offsets, resume_positions as positions_report
+from parityflow.operators.commits import resume_offsets, resume_positions as positions_report
 from parityflow.operators.people import classified_messages, enriched, routed
 from parityflow.operators.records import decoded, message_strings, rejects, valid
 from parityflow.operators.routing import filter_routes, is_even, with_encoded
 from parityflow.operators.routing import rekey_by_uid as rekey
 from parityflow.plans.tables import DEFAULT_AS_OF, MESSAGE_COLUMNS, table, topic_records
+from parityflow.sources.workdir import fresh_dir
+from parityflow.streaming.jobs import run_resume
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,17 +149,17 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The input records a restarted job still owes, from each partition's
-    resume offset onward, with their route or their reject reason."""
+    resume offset onward, with their route or their reject reason.  Runs the
+    restart as a stream over the stored topic and reads back what it wrote."""
     commits = table(spark, tables_dir, "offset_commits")
     stored = table(spark, tables_dir, "topic_records").select("topic", "partition", "offset")
     positions = resume_offsets(commits, stored).cache()
-    n = positions.count()
-    records = topic_records(spark, tables_dir, columns=["topic"] + MESSAGE_COLUMNS)
-    classified = classified_messages(owed(records, positions, rows=n))
-    ok = F.col("reason").isNull()
-    age = completed_years(F.when(ok, birth_date("dob")), as_of)
-    route = F.when(ok, F.when(is_even(age), "even").otherwise("odd"))
-    return classified.select("partition", "offset", route.alias("route"), "reason")
+    out = fresh_dir(spark, "resume")
+    run_resume(spark, out, positions, tables_dir, "topic_records.parquet", as_of=as_of)
+    return spark.read.schema(RESUME_SCHEMA).parquet(f"{out}/owed")
+
+
+RESUME_SCHEMA = "partition INT, offset BIGINT, route STRING, reason STRING"
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

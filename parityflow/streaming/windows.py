@@ -6,7 +6,7 @@ file, and drops lines that arrive after that.  It holds a whole window in one
 state row, so it suits modest windows; the jobs' default is the stateless
 sink followed by compaction.
 
-``processing_time_files`` windows lines by the clock of the micro-batch that
+``run_processing_time_files`` windows lines by the clock of the micro-batch that
 carries them, as a live job without an event-time policy does.
 """
 
@@ -106,13 +106,31 @@ def run_processing_time_files(
     staging = os.path.join(out_root, "staging")
     final = os.path.join(out_root, "files")
 
+    # Windows written but not yet compacted: one entry per route folder and
+    # minute of processing time, so the set stays small.
+    pending: dict[tuple[str, str], int] = {}
+
+    def compact_due(now_micros: int) -> None:
+        due = [w for w, start in pending.items() if start + 60_000_000 <= now_micros]
+        if due:
+            compact_windows(spark, staging, final, folders, windows=due)
+            for w in due:
+                pending.pop(w, None)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc)
         micros = int(now.timestamp() * 1_000_000)
         start = micros - micros % 60_000_000
-        lines = batch.withColumn("window_start", F.timestamp_micros(F.lit(start)))
-        write_window_lines(lines, staging, folders, batch_id)
-        compact_windows(spark, staging, final, folders, closed_at_micros=micros)
+        lines = batch.withColumn("window_start", F.timestamp_micros(F.lit(start))).persist()
+        try:
+            write_window_lines(lines, staging, folders, batch_id)
+            label = _dt.datetime.fromtimestamp(start / 1_000_000, _dt.timezone.utc).strftime("%Y%m%dT%H%M")
+            # At most one row per route folder.
+            for r in lines.select("folder").distinct().collect():
+                pending[(r["folder"], label)] = start
+        finally:
+            lines.unpersist()
+        compact_due(micros)
 
     writer = people.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
