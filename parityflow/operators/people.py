@@ -10,7 +10,6 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from parityflow.operators.enrich import with_age, with_birth_date
 from parityflow.operators.records import classify, message_strings, valid
@@ -42,8 +41,3 @@ def routed(
     df = split(df, cases, default)
     df = with_encoded(df)
     return rekey_by_uid(df)
-
-
-def route_targets_for(targets: DataFrame, job: str) -> DataFrame:
-    """The (route, topic, folder) rows of one job."""
-    return targets.where(F.col("job") == job).select("route", "topic", "folder").dropDuplicates(["route"])

@@ -13,9 +13,6 @@ from parityflow.functions.json_record import age_in, field_columns, parse_person
 from parityflow.schema import TEXT_FIELDS
 from parityflow.functions.text import utf8_text
 
-RECORD_ID = ("topic", "partition", "offset")
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """Count each stored record once.
 

@@ -86,12 +86,6 @@ def distinct_stream_records(stream: DataFrame, watermark_delay: str | None = Non
     )
 
 
-def topic_messages(routed: DataFrame) -> DataFrame:
-    """Rows as a topic sink takes them: ``topic``, ``key`` and ``value``
-    as UTF-8 text."""
-    return routed.select("topic", "key", "value")
-
-
 def write_topic(
     routed: DataFrame,
     bootstrap_servers: str | None = None,
