@@ -38,6 +38,20 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(_classified(spark, tables_dir))
 
 
+def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality summary of the input topic: per UTC day of the record
+    time and reject reason, how many distinct records were set aside, and
+    how many records that day held in all.  Counted with partial
+    aggregation, so a busy day or reason costs one row per task before the
+    shuffle."""
+    c = _classified(spark, tables_dir).withColumn("day", utc_date("timestamp"))
+    per_day = c.groupBy("day").agg(F.count(F.lit(1)).alias("records"))
+    per_reason = c.where(F.col("reason").isNotNull()).groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    return per_reason.join(per_day, on="day", how="inner").select("day", "reason", "rejected", "records")
+
+
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose JSON binds to the person schema, with the field texts
     and the carried age."""

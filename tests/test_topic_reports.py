@@ -168,3 +168,15 @@ def test_resume_from_commits(spark, model):
     assert set(got) == set(exp)
     for k, r in got.items():
         assert (r["route"], r["reason"]) == (exp[k].get("route"), exp[k]["reason"])
+
+
+def test_reject_reasons_by_day(spark, model):
+    d, _, m = model
+    per_day, per_reason = {}, {}
+    for v in m.values():
+        day = v["ts"].astimezone(dt.timezone.utc).date()
+        per_day[day] = per_day.get(day, 0) + 1
+        if v["reason"] is not None:
+            per_reason[(day, v["reason"])] = per_reason.get((day, v["reason"]), 0) + 1
+    got = {(r["day"], r["reason"]): (r["rejected"], r["records"]) for r in M.reject_reasons_by_day(spark, d).collect()}
+    assert got == {k: (n, per_day[k[0]]) for k, n in per_reason.items()}
