@@ -39,7 +39,10 @@ def _routed_stream(
     rows = t.collect()
     folders = sorted({r["folder"] for r in rows})
     raw = read_topic_stream(spark, source_path, topic, file_name=source_file, bootstrap_servers=bootstrap_servers)
-    people = routed(classified_messages(distinct_stream_records(raw)), as_of)
+    if bootstrap_servers is None:
+        # A stored dump may repeat a position; Kafka does not.
+        raw = distinct_stream_records(raw)
+    people = routed(classified_messages(raw), as_of)
     return with_targets(people, t, rows=len(rows)), folders
 
 
