@@ -176,7 +176,7 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 RESUME_SCHEMA = "partition INT, offset BIGINT, route STRING, reason STRING"
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # what resume_positions returns; the tests compare the Spark report with it.
 RESUME_POSITIONS_SQL = """
 WITH c AS (

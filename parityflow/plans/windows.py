@@ -75,7 +75,7 @@ def window_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.window_manifest(_lines(spark, tables_dir, ("line_id", "batch_id", "ts", "route")))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # what the line reports return; the tests compare the Spark reports with it.
 # Window starts are computed on epoch microseconds so they are UTC minutes.
 

@@ -1,4 +1,4 @@
-"""Window reports against their reference SQL, and the window rules on a
+"""Window reports against the SQL that states them, and the window rules on a
 real stream of small files."""
 
 import datetime as dt
