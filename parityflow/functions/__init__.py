@@ -1,0 +1 @@
+"""Column expressions: UTF-8 text, strict JSON binding, dates, ages, encoding."""

@@ -1,0 +1 @@
+"""DataFrame transforms that work on batch and streaming DataFrames alike."""

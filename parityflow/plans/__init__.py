@@ -1,0 +1 @@
+"""Reports over stored tables, each a function of (spark, tables_dir)."""

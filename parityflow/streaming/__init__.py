@@ -1,0 +1 @@
+"""The streaming jobs and their file branches."""
