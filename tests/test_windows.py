@@ -167,3 +167,22 @@ def test_emit_on_close_drops_late_lines_and_waits_for_close(spark):
     q.awaitTermination()
     got = _by_window(spark.read.parquet(os.path.join(out, "rows")))
     assert got == {"00:00": ["a", "b", "c"], "00:01": ["d"]}
+
+
+def test_compacting_named_windows_only(spark):
+    from parityflow.sources.text_files import compact_windows
+
+    root = tempfile.mkdtemp(prefix="run-named-")
+    rows = [("a", dt.datetime(2025, 1, 1, 0, m), f"v{m}{i}", b) for m in range(3) for i in range(2) for b in range(2)]
+    lines = spark.createDataFrame(rows, "folder STRING, window_start TIMESTAMP, value STRING, batch BIGINT")
+    write_window_lines(lines, os.path.join(root, "staging"), ["a"])
+    compact_windows(spark, os.path.join(root, "staging"), os.path.join(root, "files"), ["a"],
+                    windows=[("a", "20250101T0000"), ("a", "20250101T0002")])
+    got = read_window_lines(spark, os.path.join(root, "files"), ["a"]).collect()
+    by_window = {}
+    for r in got:
+        by_window.setdefault(_utc(r["window_start"]).strftime("%H:%M"), []).append((r["value"], r["file"]))
+    assert sorted(by_window) == ["00:00", "00:02"]
+    for w, items in by_window.items():
+        assert len({f for _, f in items}) == 1
+        assert sorted(v for v, _ in items) == sorted([f"v{w[-1]}0"] * 2 + [f"v{w[-1]}1"] * 2)
