@@ -46,6 +46,7 @@ def byte_table(separators: bytes | range, lower: bool = True) -> np.ndarray:
     """For each byte its value inside a word, A-Z in lower case, or 0 if it
     separates words."""
     values = np.arange(256, dtype=np.uint8)
+    values[0] = 255  # a byte that UTF-8 never has
     if lower:
         values[65:91] += 32
     values[list(separators)] = 0
