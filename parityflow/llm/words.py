@@ -75,11 +75,16 @@ def hashed_words(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tup
     inside = table[data]
     edges = np.flatnonzero(np.diff(inside != 0, prepend=False))
     begin, end = edges[::2], edges[1::2]
+    return hashed_spans(inside, begin, end), begin, np.searchsorted(begin, starts)
+
+
+def hashed_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, which may overlap.  Spans that
+    differ in zero bytes at their end alone have equal hashes."""
     _grow(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(inside * _powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * _inverses[begin])
-    return hashes, begin, np.searchsorted(begin, starts)
+    np.cumsum(data * _powers[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * _inverses[begin])
 
 
 def phrase_hashes(words: np.ndarray, count: int) -> np.ndarray:
