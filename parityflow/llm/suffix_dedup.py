@@ -34,9 +34,10 @@ from parityflow.plans.tables import table
 # Bytes of a string that counts as repeated, and of an anchor.
 STRING_BYTES = 50
 ANCHOR_BYTES = 16
-# Text per shard, and text around anchors that one suffix array sorts.
-SHARD_BYTES = 8 << 20
-SLICE_BYTES = 32 << 20
+# Text per shard, text dealt at a time, and text around anchors that one suffix array sorts.
+SHARD_BYTES = 1 << 20
+PART_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 # Documents whose spans or anchors every task may hold.
 BROADCAST_DOCUMENTS = 300_000
 # Strings whose anchors are chosen at a time; places take so many bits.
@@ -248,7 +249,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     number, binary = pa.int64(), pa.binary()
 
     def deal_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in parts(batch)):
+        for part in (p for batch in batches for p in parts(batch, size=PART_BYTES)):
             data, starts = text_bytes(part.column(1))
             _, _, place, hashes = anchored(data, starts, size)
             owner = np.searchsorted(starts, place, "right") - 1
@@ -281,7 +282,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = shared.groupBy("shard").applyInArrow(gather, "doc_id long, places binary").checkpoint()
 
     def deal_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in parts(batch)):
+        for part in (p for batch in batches for p in parts(batch, size=PART_BYTES)):
             data, starts = text_bytes(part.column(1))
             begin, count, place, hashes = anchored(data, starts, size)
             wanted = np.zeros(len(data), bool)

@@ -63,7 +63,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _grow(n: int) -> None:
     global _powers, _inverses
     if len(_powers) < n:
-        size = 1 << n.bit_length()
+        size = n + n // 8
         with np.errstate(over="ignore"):
             _powers = np.cumprod(np.full(size, _BASE, np.uint64)) * np.uint64(pow(_BASE, -1, 1 << 64))
             _inverses = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_BASE)
