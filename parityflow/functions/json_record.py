@@ -29,6 +29,9 @@ CORRUPT = "_corrupt"
 # Each record field as VARIANT, plus the corrupt-record column.
 _VARIANT_SCHEMA = ", ".join(f"{f} VARIANT" for f in PERSON_FIELDS) + f", {CORRUPT} STRING"
 
+# The same fields as text, to tell what the parse above refuses.
+_TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in PERSON_FIELDS) + f", {CORRUPT} STRING"
+
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -43,6 +46,9 @@ _PARSE_OPTIONS = {
 
 # Variant types a 32-bit integer field accepts from a JSON number.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+# The first JSON object of a text, if it holds no other, and a number in it.
+_FLAT_OBJECT = r'(?s)\A\s*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+_SPELLED = r'(?s).*"%s"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 # A string an integer field accepts: a whole number with an optional sign.
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
@@ -61,24 +67,36 @@ def parse_person(value: Column | str) -> Column:
     )
 
 
-def field_text(field: Column) -> Column:
-    """Text of a variant field: strings as they are, numbers and booleans as
-    their JSON text (decimals in shortest form), null when absent or null."""
-    return F.try_variant_get(field, "$", "string")
+def field_text(fields: Column, name: str, value: Column) -> Column:
+    """Text of a variant field: strings as they are, numbers as the message
+    ``value`` spells them, booleans by name, null when absent or null.
+
+    The parse keeps no spelling, so numbers, which are rare, are looked up in
+    the message; the last one counts if a field is repeated."""
+    text = F.try_variant_get(fields[name], "$", "string")
+    spelled = F.regexp_extract(F.regexp_extract(value, _FLAT_OBJECT, 0), _SPELLED % name, 1)
+    is_number = F.schema_of_variant(fields[name]).rlike(_NUMBER_TYPES)
+    return F.when(is_number & (spelled != ""), spelled).otherwise(text)
 
 
-def field_columns(parsed: Column) -> list[Column]:
+def field_columns(parsed: Column, value: Column) -> list[Column]:
     """Per-row facts about the parsed fields, each computed once: the text
     of every field (``uid`` ... ``dob``, ``_age_text``), the variant type of
     every field (``_kind_<field>``), the age as an integer (``_age_int``),
-    and the parse flags ``_malformed`` and ``_unknown``."""
+    and the parse flags ``_malformed``, ``_unknown`` and ``_repeats_inside``.
+
+    The parse refuses an object in a field that repeats one of its own keys.
+    Only messages it refused are read again, as text, to tell those."""
     v = parsed["v"]
     keys = parsed["keys"]
-    cols = [field_text(v[f]).alias(f) for f in TEXT_FIELDS]
-    cols.append(field_text(v["age"]).alias("_age_text"))
+    cols = [field_text(v, f, value).alias(f) for f in TEXT_FIELDS]
+    cols.append(F.try_variant_get(v["age"], "$", "string").alias("_age_text"))
     cols += [F.schema_of_variant(v[f]).alias(f"_kind_{f}") for f in PERSON_FIELDS]
     cols.append(F.try_variant_get(v["age"], "$", "int").alias("_age_int"))
-    cols.append((v.isNull() | v[CORRUPT].isNotNull() | keys.isNull()).alias("_malformed"))
+    refused = v.isNull() | v[CORRUPT].isNotNull() | keys.isNull()
+    again = F.from_json(value, _TEXT_SCHEMA, _PARSE_OPTIONS)
+    repeats = F.when(refused & keys.isNotNull(), again.isNotNull() & again[CORRUPT].isNull()).otherwise(False)
+    cols += [refused.alias("_malformed"), repeats.alias("_repeats_inside")]
     known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
     cols.append(F.coalesce(F.size(F.array_except(keys, known)) > 0, F.lit(False)).alias("_unknown"))
     return cols
@@ -113,9 +131,9 @@ def reject_reason(value: Column) -> Column:
     uid_absent = kind["uid"].isNull() | (kind["uid"] == "VOID")
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(F.col("_malformed"), F.lit("malformed_json"))
+        .when(F.col("_malformed") & ~F.col("_repeats_inside"), F.lit("malformed_json"))
         .when(F.col("_unknown"), F.lit("unknown_field"))
-        .when(wrong_type, F.lit("wrong_type"))
+        .when(F.col("_repeats_inside") | wrong_type, F.lit("wrong_type"))
         .when(dob_absent, F.lit("missing_dob"))
         .when(~F.coalesce(F.col("dob").rlike(DOB_PATTERN), F.lit(False)), F.lit("bad_dob"))
         .when(uid_absent, F.lit("missing_uid"))

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parityflow.operators.joins import join_small
 
 PARTITION_ID = ["topic", "partition"]
 
+# Offsets that are matched with commits together.
+STRETCH = 1000
+
 
 def last_commits(commits: DataFrame) -> DataFrame:
     """Per (topic, partition): ``next_offset`` of the commit with the largest
@@ -38,6 +41,27 @@ def resume_offsets(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def with_commit(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add ``committed_at`` of the first commit beyond each record, by
+    ``batch_id``, or null while the record is pending.
+
+    A commit is the first beyond the offsets between its own and the furthest
+    before it.  Records find that range by partition and stretch of ``STRETCH``
+    offsets, so a crowded partition is spread over many tasks.
+    """
+    ahead = Window.partitionBy(*PARTITION_ID).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    steps = commits.select(*PARTITION_ID, "batch_id", "next_offset", "committed_at").distinct()
+    # A commit that gets no further than an earlier one is the first for none.
+    steps = steps.withColumn("from", F.max("next_offset").over(ahead)).where(F.col("from").isNull() | (F.col("next_offset") > F.col("from")))
+    low, high = F.coalesce("from", F.lit(0)), F.col("next_offset") - 1
+    stretches = F.sequence(F.floor(low / STRETCH), F.floor(F.greatest(low, high) / STRETCH))
+    steps = steps.select(*PARTITION_ID, F.explode(stretches).alias("stretch"), low.alias("from"), "next_offset", "committed_at")
+    dealt = records.withColumn("stretch", F.floor(F.col("offset") / STRETCH)).alias("r")
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in (*PARTITION_ID, "stretch")]
+    within = (F.col("r.offset") >= F.col("s.from")) & (F.col("r.offset") < F.col("s.next_offset"))
+    return dealt.join(steps.alias("s"), [*same, within], "left").select("r.*", "s.committed_at").drop("stretch")
+
+
 def owed(records: DataFrame, positions: DataFrame, rows: int | None = None) -> DataFrame:
     """The records at or above their partition's resume offset.
 

@@ -13,6 +13,7 @@ from parityflow.functions.json_record import age_in, field_columns, parse_person
 from parityflow.schema import TEXT_FIELDS
 from parityflow.functions.text import utf8_text
 
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """Count each stored record once.
 
@@ -55,7 +56,7 @@ def classify(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "*", F.explode(F.array(parse_person(F.col("value")))).alias("_parsed")
     )
-    facts = parsed.select(*messages.columns, *field_columns(F.col("_parsed")))
+    facts = parsed.select(*messages.columns, *field_columns(F.col("_parsed"), F.col("value")))
     return facts.select(
         *messages.columns,
         *TEXT_FIELDS,

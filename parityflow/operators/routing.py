@@ -53,11 +53,6 @@ def split(
     return df.withColumn(out, expr)
 
 
-def route_of(df: DataFrame, route: str, out: str = "route") -> DataFrame:
-    """The rows of one tagged route."""
-    return df.where(F.col(out) == route)
-
-
 def with_encoded(df: DataFrame, out: str = "value") -> DataFrame:
     """Encode the five record fields as the compact JSON message value."""
     return df.withColumn(out, encode_person())

@@ -32,7 +32,7 @@ def _stateless_sink(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Write the whole delivery log as the sink's micro-batches would have:
     each distinct line into ``route=/window=/batch=`` of a fresh root."""
     lines = W.with_window(W.distinct_lines(_lines(spark, tables_dir)))
-    write_window_lines(lines.withColumnRenamed("batch_id", "batch"), root, replace=False)
+    write_window_lines(lines.withColumnRenamed("batch_id", "batch"), root)
 
 
 def windowed_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,14 +44,12 @@ def windowed_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite each route and window folder of the sink into one file, then
-    report files and lines per folder."""
-    staging = fresh_dir(spark, "window-sink")
-    final = fresh_dir(spark, "window-files")
-    _stateless_sink(spark, tables_dir, staging)
-    compact_windows(spark, staging, final)
-    got = read_window_lines(spark, final)
-    return got.groupBy("route", "window_start").agg(
+    """Replace the files in each route and window folder of the sink by one,
+    then report files and lines per folder."""
+    root = fresh_dir(spark, "window-sink")
+    _stateless_sink(spark, tables_dir, root)
+    compact_windows(spark, root, fresh_dir(spark, "window-lines"))
+    return read_window_lines(spark, root).groupBy("route", "window_start").agg(
         F.countDistinct("file").cast("int").alias("files"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -60,8 +58,10 @@ def window_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the one-minute windows an emit-on-close stream emits, each
     window written as one file; late lines are dropped."""
-    kept = W.closed_window_lines(_lines(spark, tables_dir))
-    write_window_files(kept, fresh_dir(spark, "closed-windows"))
+    root = fresh_dir(spark, "closed-windows")
+    W.closed_window_lines(_lines(spark, tables_dir)).write.parquet(f"{root}/lines")
+    kept = spark.read.parquet(f"{root}/lines")
+    write_window_files(kept, f"{root}/files")
     return kept
 
 

@@ -15,18 +15,6 @@ PERSON_FIELDS = ("uid", "name", "address", "dob", "age")
 # Text fields of the record; ``age`` is the only integer.
 TEXT_FIELDS = ("uid", "name", "address", "dob")
 
-# Reasons a message is set aside, in the order they are tested; the first
-# that applies wins.
-REJECT_REASONS = (
-    "null_value",
-    "malformed_json",
-    "unknown_field",
-    "wrong_type",
-    "missing_dob",
-    "bad_dob",
-    "missing_uid",
-)
-
 # Columns of a raw topic record, as a Kafka source returns them.
 TOPIC_SCHEMA = T.StructType(
     [
@@ -40,38 +28,6 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# Encoded lines that reach the windowed file sink, by micro-batch.
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("route", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-# Offset commit log of a consumer.
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("next_offset", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-# Where each job delivers each route.
-TARGET_SCHEMA = T.StructType(
-    [
-        T.StructField("job", T.StringType()),
-        T.StructField("route", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("folder", T.StringType()),
-    ]
-)
-
 # Defaults of the two streaming jobs.
 INPUT_TOPIC = "Test"
 WINDOW_LENGTH = "1 minute"

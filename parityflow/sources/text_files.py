@@ -1,14 +1,14 @@
 """Windowed text files: one folder per route and window, one JSON line each.
 
-Layout under a root folder, for each route folder (``filter/even`` ...)::
+Layout under a root folder::
 
-    <root>/<folder>/window=<yyyyMMdd'T'HHmm>/batch=<id>/part-....txt   stateless sink
-    <root>/<folder>/window=<yyyyMMdd'T'HHmm>/part-....txt              one file per window
+    <root>/<folder>/window=<yyyyMMdd'T'HHmm>/part-....txt                one file per window
+    <root>/route=<route>/window=<yyyyMMdd'T'HHmm>/batch=<id>/part-....txt  stateless sink
 
 Window names are UTC and carry no colons.  The stateless sink writes one
-sub-folder per micro-batch and overwrites it when that micro-batch is
-replayed, so a restart never adds lines twice.  Compaction rewrites the
-lines of each closed window into exactly one file in a separate root.
+sub-folder per micro-batch and replaces it when that micro-batch is replayed,
+so a restart never adds lines twice.  Compaction replaces the files of a window
+by one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.functions.dates import utc_date
+from parityflow.operators.joins import join_small
 
 WINDOW_PATTERN = r"window=([0-9]{8}T[0-9]{4})"
 
@@ -59,18 +60,22 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
 
-def mark_once(spark: SparkSession, path: str) -> bool:
-    """Create an empty marker file; False when it already existed."""
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty folder as a marker, all at once or not at all."""
     fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        return False
-    fs.create(p, True).close()
-    return True
+    if not fs.mkdirs(p):
+        raise OSError(f"can't make {path}")
+
+
+def marks(spark: SparkSession, path: str) -> list[str]:
+    """The names of the markers in a folder, which may be missing."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def _tasks(df: DataFrame) -> int:
@@ -80,50 +85,25 @@ def _tasks(df: DataFrame) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _write(df: DataFrame, path: str, parts: list[str], replace: bool = True) -> None:
-    """Write partitioned text.  With ``replace`` the partitions present are
-    overwritten (dynamic partition overwrite) and others kept; without it
-    files are only added, which commits about twice as fast when the
-    partitions are known to be new."""
-    writer = df.write.option("maxRecordsPerFile", 0).partitionBy(*parts)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.text(path)
-
-
-def write_window_lines(
-    lines: DataFrame,
-    root: str,
-    folders: Iterable[str] | None = None,
-    batch_id: int | None = None,
-    replace: bool = True,
-) -> None:
-    """The stateless sink: write each line into its route folder and window.
-
-    ``lines`` has ``window_start`` and ``value``, ``folder`` when
-    ``folders`` names the route folders (otherwise ``route`` and one
-    ``route=`` folder per route), and ``batch`` when ``batch_id`` is None
-    (a recorded log of several micro-batches).  Each micro-batch goes to its
-    own ``batch=`` sub-folder with dynamic partition overwrite, so writing a
-    micro-batch again replaces its files and adds no lines.  Pass
-    ``replace=False`` only when the micro-batch was never written before.
-
-    Lines are hash-partitioned by route, window and micro-batch first, so
-    each of those gets exactly one file, written by one task.
+def _write(df: DataFrame, path: str, parts: list[str]) -> None:
+    """Write partitioned text, replacing the partitions that ``df`` has."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("maxRecordsPerFile", 0).partitionBy(*parts).text(path)
+
+
+def write_window_lines(lines: DataFrame, root: str, batch_id: int | None = None) -> None:
+    """The stateless sink: write each line into its route's and window's folder.
+
+    ``lines`` has ``route``, ``window_start``, ``value``, and ``batch`` when
+    ``batch_id`` is None (a recorded log of several micro-batches).  Each
+    micro-batch has a sub-folder of its own in a window, which writing it again
+    replaces.
     """
-    n = _tasks(lines)
     df = lines.withColumn("window", window_label("window_start"))
     if batch_id is not None:
         df = df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    if folders is None:
-        out = df.select("value", "route", "window", "batch").repartition(n, "route", "window", "batch")
-        _write(out, root, ["route", "window", "batch"], replace)
-        return
-    for folder in folders:
-        sub = df.where(F.col("folder") == folder).select("value", "window", "batch")
-        _write(sub.repartition(n, "window", "batch"), _folder_path(root, folder), ["window", "batch"], replace)
+    out = df.select("value", "route", "window", "batch").repartition(_tasks(lines), "route", "window", "batch")
+    _write(out, root, ["route", "window", "batch"])
 
 
 def write_window_files(lines: DataFrame, root: str, folders: Iterable[str] | None = None) -> None:
@@ -135,37 +115,18 @@ def write_window_files(lines: DataFrame, root: str, folders: Iterable[str] | Non
     """
     df = lines.withColumn("window", window_label("window_start"))
     if folders is None:
-        out = df.select("value", "route", "window").repartition("route", "window")
+        out = df.select("value", "route", "window").repartition(_tasks(df), "route", "window")
         _write(out, root, ["route", "window"])
         return
     for folder in folders:
-        sub = df.where(F.col("folder") == folder).select("value", "window").repartition("window")
+        sub = df.where(F.col("folder") == folder).select("value", "window").repartition(_tasks(df), "window")
         _write(sub, _folder_path(root, folder), ["window"])
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs_path(spark, path)
-    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
-
-
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """All ``.txt`` files below ``path``.  The sub-folders are handed to
-    Spark as separate paths, so many of them are listed by a parallel job
-    instead of one by one on the driver."""
-    paths = _children(spark, path)
-    while len(paths) == 1:
-        deeper = _children(spark, paths[0])
-        if not deeper:
-            break
-        paths = deeper
-    if not paths:
-        paths = [path]
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.txt")
-        .text(paths)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
-    )
+    """All ``.txt`` files below ``path``, without what unfinished writes left."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file"), "value")
 
 
 _EMPTY = "folder STRING, route STRING, file STRING, value STRING, window_start TIMESTAMP"
@@ -176,14 +137,14 @@ def read_window_lines(spark: SparkSession, root: str, folders: Iterable[str] | N
     when the folders are ``route=`` partitions), ``window_start`` and the
     ``file`` it was read from."""
     if folders is None:
-        if not _exists(spark, root):
+        if not exists(spark, root):
             return spark.createDataFrame([], _EMPTY).drop("folder")
         out = _read_text(spark, root).withColumn("route", F.regexp_extract("file", r"/route=([^/]+)/", 1))
     else:
         parts = []
         for folder in folders:
             path = _folder_path(root, folder)
-            if _exists(spark, path):
+            if exists(spark, path):
                 parts.append(_read_text(spark, path).withColumn("folder", F.lit(folder)))
         if not parts:
             return spark.createDataFrame([], _EMPTY).drop("route")
@@ -193,56 +154,17 @@ def read_window_lines(spark: SparkSession, root: str, folders: Iterable[str] | N
     return out.withColumn("window_start", label_start(F.regexp_extract("file", WINDOW_PATTERN, 1)))
 
 
-def read_windows(spark: SparkSession, root: str, windows: Iterable[tuple[str, str]]) -> DataFrame:
-    """The lines of the named (folder, window label) folders only, with
-    ``folder``, ``window_start`` and ``file``.  Only those folders are
-    listed, in parallel.  Every named folder must exist (they come from the
-    record of what the sink wrote)."""
-    by_folder: dict[str, list[str]] = {}
-    for folder, label in windows:
-        path = os.path.join(_folder_path(root, folder), f"window={label}")
-        by_folder.setdefault(folder, []).append(path)
-    parts = []
-    for folder, paths in by_folder.items():
-        df = (
-            spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.txt")
-            .text(paths)
-            .select(F.col("_metadata.file_path").alias("file"), "value")
-            .withColumn("folder", F.lit(folder))
-        )
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], _EMPTY).drop("route")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("window_start", label_start(F.regexp_extract("file", WINDOW_PATTERN, 1)))
-
+def compact_windows(spark: SparkSession, root: str, copy: str) -> None:
+    """Replace the files of each route and window of the stateless sink by one
+    file with the same lines, in the same folder.
 
-def compact_windows(
-    spark: SparkSession,
-    staging_root: str,
-    final_root: str,
-    folders: Iterable[str] | None = None,
-    closed_at_micros: int | None = None,
-    length_micros: int = 60_000_000,
-    windows: Iterable[tuple[str, str]] | None = None,
-) -> None:
-    """Rewrite each closed window of the stateless sink as one file.
-
-    A window is closed when its end is at or before ``closed_at_micros``
-    (every window when None).  With ``windows`` (folder, label) pairs only
-    those folders are read and rewritten; otherwise every window under the
-    route folders is.  Rerunning rewrites the same windows into the same
-    single files; windows not yet closed are left for a later run.
+    Windows that have one file already are left alone, so running it again
+    changes nothing.  Lines are first copied to the folder ``copy``.  If a run
+    is interrupted while it replaces files, one with the same ``copy`` ends it.
     """
-    folders = None if folders is None else list(folders)
-    if windows is not None:
-        lines = read_windows(spark, staging_root, windows)
-    else:
-        lines = read_window_lines(spark, staging_root, folders)
-    if closed_at_micros is not None:
-        end = F.unix_micros("window_start") + F.lit(length_micros)
-        lines = lines.where(end <= F.lit(closed_at_micros))
-    write_window_files(lines, final_root, folders)
+    if not exists(spark, f"{copy}/_SUCCESS"):
+        lines = read_window_lines(spark, root)
+        several = lines.groupBy("route", "window_start").agg(F.countDistinct("file").alias("files")).where("files > 1")
+        lines = join_small(lines, several.drop("files"), ["route", "window_start"])
+        lines.select("route", "window_start", "value").write.mode("overwrite").parquet(copy)
+    write_window_files(spark.read.parquet(copy), root)

@@ -7,14 +7,27 @@ everything downstream is the same code.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.operators.records import distinct_records
 from parityflow.schema import INPUT_TOPIC, TOPIC_SCHEMA
+from parityflow.sources.text_files import exists
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
+# What one micro-batch takes at most, of a stored table and of Kafka.
+MAX_FILES = 200
+MAX_RECORDS = 20_000_000
+
+# A published message and where it came from.
+DELIVERED = ["partition", "offset", "route", "topic", "key", "value", "folder", "window_start"]
+DELIVERED_SCHEMA = (
+    "partition INT, offset BIGINT, route STRING, topic STRING, key STRING, value STRING, folder STRING, window_start TIMESTAMP"
+)
+
 
 def read_topic_table(
     spark: SparkSession,
@@ -39,18 +52,19 @@ def read_topic_stream(
     spark: SparkSession,
     path: str | None = None,
     topic: str = INPUT_TOPIC,
-    file_name: str | None = None,
     bootstrap_servers: str | None = None,
     starting_offsets: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_files: int = MAX_FILES,
+    max_records: int = MAX_RECORDS,
 ) -> DataFrame:
     """The topic as an unbounded stream with the fixed source schema.
 
     With ``bootstrap_servers`` this subscribes to Kafka from
-    ``starting_offsets``; otherwise it streams the Parquet files under
-    ``path`` (only ``file_name`` when given), oldest first.  Progress is
-    recorded in the query's checkpoint, so a restart resumes after the last
-    processed offset or file.
+    ``starting_offsets`` and takes at most ``max_records`` at a time; lost
+    offsets stop the stream.  Otherwise it streams the Parquet table at
+    ``path``, one file or a folder of them, at most ``max_files`` at a time,
+    oldest first.  Progress is recorded in the query's checkpoint, so a
+    restart resumes after the last processed offset or file.
     """
     if bootstrap_servers is not None:
         return (
@@ -58,73 +72,48 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
+            .option("maxOffsetsPerTrigger", max_records)
             .load()
             .select(*TOPIC_COLUMNS)
         )
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).where(F.col("topic") == topic)
-
-
-def distinct_stream_records(stream: DataFrame, watermark_delay: str | None = None) -> DataFrame:
-    """Each (partition, offset) of a stream once.
-
-    Kafka never repeats a position, but a stored dump can.  Without a delay
-    the seen positions are kept in the state store for good; with
-    ``watermark_delay`` they are kept until the record time falls that far
-    behind the stream, bounding the state (records later than that are then
-    treated as already seen).
+    # A stream of files takes a folder or a pattern, not one file's name.
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").where(F.col("topic") == topic)
+
+
+def distinct_stream_records(stream: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) of a stream once.
+
+    Kafka never repeats a position, but a stored dump can, at any distance, so
+    all positions seen are kept in the state store.
     """
-    if watermark_delay is None:
-        return stream.dropDuplicates(["topic", "partition", "offset"])
-    return stream.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
-def write_topic(
-    routed: DataFrame,
-    bootstrap_servers: str | None = None,
-    path: str | None = None,
-    batch_id: int | None = None,
-    extra: list[str] | None = None,
-) -> None:
+def batch_path(path: str, batch_id: int) -> str:
+    """Where a table written by micro-batch keeps one of them."""
+    return os.path.join(path, f"batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by micro-batch, with the column ``batch``.  Without any
+    micro-batch it is empty."""
+    schema = f"{schema}, batch BIGINT"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_topic(routed: DataFrame, bootstrap_servers: str | None, path: str, batch_id: int) -> None:
     """Publish each row's ``value`` to its ``topic`` keyed by ``key``.
 
-    With ``bootstrap_servers`` this is Kafka's at-least-once writer.  With
-    ``path`` it appends to a Parquet stand-in partitioned by topic; given a
-    ``batch_id`` the rows go to that micro-batch's partition, which a replay
-    overwrites instead of adding to.  ``extra`` columns are kept in the
-    stand-in for auditing.
+    With ``bootstrap_servers`` this is Kafka's at-least-once writer.  Without,
+    the rows go to a Parquet stand-in, where a replayed micro-batch replaces
+    what it wrote before; it keeps where each message came from.
     """
-    cols = ["topic", "key", "value"] + list(extra or [])
     if bootstrap_servers is not None:
-        (
-            routed.select("topic", "key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .save()
-        )
-        return
-    if path is None:
-        raise ValueError("write_topic needs bootstrap_servers or path")
-    out = routed.select(*cols)
-    if batch_id is None:
-        out.write.mode("append").partitionBy("topic").parquet(path)
-        return
-    (
-        out.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "batch")
-        .parquet(path)
-    )
-
-
-def read_topic_output(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet topic stand-in read back."""
-    return spark.read.parquet(path)
+        messages = routed.select("topic", "key", "value").write.format("kafka")
+        messages.option("kafka.bootstrap.servers", bootstrap_servers).save()
+    else:
+        routed.select(*DELIVERED).write.mode("overwrite").parquet(batch_path(path, batch_id))

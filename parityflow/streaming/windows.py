@@ -1,143 +1,91 @@
-"""Streaming file branches that wait for a window to close.
+"""Text files per route folder and window, from the lines of a stream.
 
-``emit_on_close`` keeps each route's one-minute window in state until the
-event-time watermark passes its end, then writes the window once, as one
-file, and drops lines that arrive after that.  It holds a whole window in one
-state row, so it suits modest windows; the jobs' default is the stateless
-sink followed by compaction.
+Micro-batches stage their lines in a table, one folder each, which a replay of
+the micro-batch replaces as a whole.  From there each window is written as one
+text file: when it closes, or with all others at the end of a run.  A window
+that gains late lines is written again from the table, so its file always
+holds each of its lines once, whatever was interrupted before.
 
-``run_processing_time_files`` windows lines by the clock of the micro-batch that
-carries them, as a live job without an event-time policy does.
+Layout under ``root``::
+
+    staged/batch=<n>/        lines of one micro-batch
+    latest/batch=<n>/        latest event time up to that micro-batch
+    written/<n>_<time>       how far files have been written
+    files/<folder>/window=<yyyyMMdd'T'HHmm>/part-....txt
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.operators.people import classified_messages, routed
-from parityflow.operators.targets import job_targets, with_targets
-from parityflow.schema import INPUT_TOPIC, WINDOW_LENGTH
-from parityflow.sources.text_files import compact_windows, write_window_files, write_window_lines
-from parityflow.sources.topic import distinct_stream_records, read_topic_stream
-
-
-def _routed_stream(
-    spark: SparkSession,
-    source_path: str | None,
-    source_file: str | None,
-    targets: DataFrame,
-    job: str,
-    as_of,
-    bootstrap_servers: str | None = None,
-    topic: str = INPUT_TOPIC,
-) -> tuple[DataFrame, list[str]]:
-    t = job_targets(targets, job)
-    rows = t.collect()
-    folders = sorted({r["folder"] for r in rows})
-    raw = read_topic_stream(spark, source_path, topic, file_name=source_file, bootstrap_servers=bootstrap_servers)
-    if bootstrap_servers is None:
-        # A stored dump may repeat a position; Kafka does not.
-        raw = distinct_stream_records(raw)
-    people = routed(classified_messages(raw), as_of)
-    return with_targets(people, t, rows=len(rows)), folders
-
-
-def emit_on_close(lines: DataFrame, time_col: str = "timestamp", length: str = WINDOW_LENGTH, delay: str = "0 seconds") -> DataFrame:
-    """Each (folder, window) once, when the watermark passes its end: one
-    row per window with its ``values``.  Late lines are dropped by the
-    watermark.  ``lines`` has ``folder``, ``value`` and ``time_col``."""
-    w = F.window(F.col(time_col), length)
-    return (
-        lines.withWatermark(time_col, delay)
-        .groupBy("folder", w.alias("window"))
-        .agg(F.collect_list("value").alias("values"))
-        .select("folder", F.col("window.start").alias("window_start"), "values")
-    )
-
-
-def run_emit_on_close_files(
-    spark: SparkSession,
-    out_root: str,
-    targets: DataFrame,
-    source_path: str | None = None,
-    source_file: str | None = None,
-    job: str = "filter",
-    as_of: _dt.date | str | None = None,
-    bootstrap_servers: str | None = None,
-    available_now: bool = True,
-):
-    """Run the file branch of a job with emit-on-close windows; each emitted
-    window is written as one file under ``out_root/files``."""
-    day = as_of if as_of is not None else F.current_date()
-    people, folders = _routed_stream(spark, source_path, source_file, targets, job, day, bootstrap_servers)
-    windows = emit_on_close(people)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("folder", "window_start", F.explode("values").alias("value"))
-        write_window_files(lines, os.path.join(out_root, "files"), folders)
-
-    writer = windows.writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", os.path.join(out_root, "checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query, folders
-
-
-def run_processing_time_files(
-    spark: SparkSession,
-    out_root: str,
-    targets: DataFrame,
-    source_path: str | None = None,
-    source_file: str | None = None,
-    job: str = "filter",
-    as_of: _dt.date | str | None = None,
-    bootstrap_servers: str | None = None,
-    available_now: bool = True,
-):
-    """Run the file branch of a job with windows taken from the clock of
-    each micro-batch.  Lines go to the stateless sink at once; windows whose
-    end the clock has passed are compacted to one file each."""
-    day = as_of if as_of is not None else F.current_date()
-    people, folders = _routed_stream(spark, source_path, source_file, targets, job, day, bootstrap_servers)
-    staging = os.path.join(out_root, "staging")
-    final = os.path.join(out_root, "files")
-
-    # Windows written but not yet compacted: one entry per route folder and
-    # minute of processing time, so the set stays small.
-    pending: dict[tuple[str, str], int] = {}
-
-    def compact_due(now_micros: int) -> None:
-        due = [w for w, start in pending.items() if start + 60_000_000 <= now_micros]
-        if due:
-            compact_windows(spark, staging, final, folders, windows=due)
-            for w in due:
-                pending.pop(w, None)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        micros = int(now.timestamp() * 1_000_000)
-        start = micros - micros % 60_000_000
-        lines = batch.withColumn("window_start", F.timestamp_micros(F.lit(start))).persist()
+from parityflow.operators.joins import join_small
+from parityflow.sources.text_files import mark, marks, write_window_files
+from parityflow.sources.topic import batch_path, read_batches
+
+MINUTE = 60_000_000
+# Later than any window: everything staged is written.
+END_OF_INPUT = 2**62
+_BEGINNING = -(2**62)
+
+_STAGED = "folder STRING, window_start TIMESTAMP, value STRING"
+
+
+@dataclass(frozen=True)
+class WindowFiles:
+    """The window files below ``root``.
+
+    With ``drop_late`` a window is final once written: a line is dropped if its
+    window ended before the latest event time of earlier micro-batches.
+    """
+
+    spark: SparkSession
+    root: str
+    drop_late: bool = False
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def stage(self, lines: DataFrame, batch_id: int, time_col: str = "timestamp") -> None:
+        """Keep a micro-batch's lines: ``folder``, ``window_start``, ``value``
+        and the event time.  Staging it again replaces it."""
+        before = self.latest(batch_id - 1)
+        if self.drop_late:
+            kept = lines.where(F.unix_micros("window_start") + MINUTE > before)
+        else:
+            kept = lines
+        kept.select("folder", "window_start", "value").write.mode("overwrite").parquet(batch_path(self.path("staged"), batch_id))
+        latest = F.greatest(F.lit(before), F.max(F.unix_micros(time_col)))
+        lines.agg(latest.alias("latest")).write.mode("overwrite").parquet(batch_path(self.path("latest"), batch_id))
+
+    def latest(self, batch_id: int | None = None) -> int:
+        """The latest event time, in epoch microseconds, up to ``batch_id``."""
+        known = read_batches(self.spark, self.path("latest"), "latest BIGINT")
+        if batch_id is not None:
+            known = known.where(F.col("batch") == batch_id)
+        found = known.agg(F.max("latest")).first()[0]
+        return _BEGINNING if found is None else found
+
+    def write(self, until: int) -> None:
+        """Write the file of each window that ended by ``until`` (epoch
+        microseconds) and changed since it was last written."""
+        staged = read_batches(self.spark, self.path("staged"), _STAGED)
+        since, written = max(((int(b), int(t)) for b, t in (m.split("_") for m in marks(self.spark, self.path("written")))), default=(-1, _BEGINNING))
+        end = F.unix_micros("window_start") + MINUTE
+        due = staged.where(((F.col("batch") > since) | (end > written)) & (end <= until)).select("folder", "window_start").distinct()
+        due = due.persist()
         try:
-            write_window_lines(lines, staging, folders, batch_id)
-            label = _dt.datetime.fromtimestamp(start / 1_000_000, _dt.timezone.utc).strftime("%Y%m%dT%H%M")
-            # At most one row per route folder.
-            for r in lines.select("folder").distinct().collect():
-                pending[(r["folder"], label)] = start
+            size, first, through = due.agg(F.count(F.lit(1)), F.min("window_start"), F.lit(0)).first()
+            through = staged.agg(F.max("batch")).first()[0]
+            if size:
+                # Older lines than the first due window are skipped by the scan.
+                lines = join_small(staged.where(F.col("window_start") >= F.lit(first)), due, ["folder", "window_start"], rows=size)
+                folders = [r.folder for r in due.select("folder").distinct().collect()]
+                write_window_files(lines, self.path("files"), sorted(folders))
+            if through is not None and (through, until) > (since, written):
+                mark(self.spark, self.path(f"written/{through}_{until}"))
         finally:
-            lines.unpersist()
-        compact_due(micros)
-
-    writer = people.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_root, "checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query, folders
+            due.unpersist()

@@ -22,11 +22,31 @@ class _Obj(list):
     """A JSON object kept as its key/value pairs."""
 
 
+class _Int(int):
+    """A number that remembers how it was spelled."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
+class _Float(float):
+    """A number that remembers how it was spelled."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant, strict=True)
+_DECODER = json.JSONDecoder(
+    object_pairs_hook=_Obj, parse_constant=_reject_constant, parse_int=_Int, parse_float=_Float, strict=True
+)
 
 
 def text_of(b: bytes | None) -> str | None:
@@ -46,11 +66,7 @@ def _field_text(v):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
-    if isinstance(v, float):
-        return repr(v)
-    return v
+    return v.text if isinstance(v, (int, float)) else v
 
 
 def decode(value: str | None):

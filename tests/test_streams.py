@@ -1,5 +1,4 @@
-"""Dropping repeated record positions in a stream, with and without a bound
-on the state."""
+"""Reading a stored topic as a stream, each record position once."""
 
 import datetime as dt
 import os
@@ -7,7 +6,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from parityflow.schema import TOPIC_SCHEMA
 from parityflow.sources.topic import distinct_stream_records, read_topic_stream
@@ -15,11 +13,12 @@ from parityflow.sources.topic import distinct_stream_records, read_topic_stream
 T0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
 # Three made-up micro-batches of (partition, offset, minutes after T0); the
-# position (0, 2) is stored twice, once in a later file.
+# position (0, 2) is stored twice, once in a later file, and the last record is
+# much older than those before it.
 FILES = [
     [(0, 1, 0), (0, 2, 1), (1, 1, 1)],
     [(0, 2, 1), (0, 3, 5), (1, 2, 6)],
-    [(1, 1, 1), (0, 4, 30), (1, 3, 31)],
+    [(1, 1, 1), (0, 4, 9000), (1, 3, 31), (1, 4, -9000)],
 ]
 
 
@@ -43,17 +42,19 @@ def _source():
     return src
 
 
-@pytest.mark.parametrize("delay", [None, "1 hour"])
-def test_each_position_once_across_micro_batches(spark, delay):
-    src = _source()
+def _read(spark, path):
     out = tempfile.mkdtemp(prefix="run-dedup-out-")
-    stream = distinct_stream_records(read_topic_stream(spark, src, max_files_per_trigger=1), delay)
-    q = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(out, "ck"))
-        .trigger(availableNow=True)
-        .start(os.path.join(out, "rows"))
-    )
-    q.awaitTermination()
-    got = sorted((r["partition"], r["offset"]) for r in spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(out, "rows")).collect())
-    assert got == sorted({(p, o) for rows in FILES for p, o, _ in rows})
+    stream = distinct_stream_records(read_topic_stream(spark, path, max_files=1))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(out, "ck"))
+    query.trigger(availableNow=True).start(os.path.join(out, "rows")).awaitTermination()
+    rows = spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(out, "rows")).collect()
+    return sorted((r["partition"], r["offset"]) for r in rows)
+
+
+def test_each_position_once_across_micro_batches(spark):
+    assert _read(spark, _source()) == sorted({(p, o) for rows in FILES for p, o, _ in rows})
+
+
+def test_a_table_may_be_one_file(spark):
+    path = os.path.join(_source(), "part-1.parquet")
+    assert _read(spark, path) == sorted((p, o) for p, o, _ in FILES[1])

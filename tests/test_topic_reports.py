@@ -180,3 +180,43 @@ def test_reject_reasons_by_day(spark, model):
             per_reason[(day, v["reason"])] = per_reason.get((day, v["reason"]), 0) + 1
     got = {(r["day"], r["reason"]): (r["rejected"], r["records"]) for r in M.reject_reasons_by_day(spark, d).collect()}
     assert got == {k: (n, per_day[k[0]]) for k, n in per_reason.items()}
+
+
+def test_live_route_counts_and_leftovers(spark, model):
+    d, _, m = model
+    counts, people = {}, {}
+    for (partition, offset), v in m.items():
+        if v["reason"] is None:
+            day = v["ts"].astimezone(dt.timezone.utc).date()
+            route = "even" if bf.age_of(v["born"], day) % 2 == 0 else "odd"
+            counts[day, route] = counts.get((day, route), 0) + 1
+            people.setdefault(v["fields"]["uid"], []).append(((v["ts"], offset, partition), route))
+    assert {(r["day"], r["route"]): r["records"] for r in M.live_route_counts(spark, d).collect()} == counts
+    expected = {}
+    for uid, records in people.items():
+        current = max(records)[1]
+        left = [place[0] for place, route in records if route != current]
+        if left:
+            other = "odd" if current == "even" else "even"
+            expected[uid] = (current, other, len(left), max(left).astimezone(dt.timezone.utc).replace(tzinfo=None))
+    assert {r["uid"]: tuple(r)[1:] for r in M.route_leftovers(spark, d).collect()} == expected
+
+
+def test_commit_delay(spark, model):
+    d, raw, _ = model
+    commits = {}
+    for c in pq.read_table(os.path.join(d, "offset_commits.parquet")).to_pylist():
+        commits.setdefault((c["topic"], c["partition"]), {})[c["batch_id"]] = (c["next_offset"], c["committed_at"])
+    delays = {}
+    for r in bf.distinct_records(raw, topic=None):
+        log = sorted(commits.get((r["topic"], r["partition"]), {}).items())
+        at = next((at for _, (offset, at) in log if offset > r["offset"]), None)
+        day = r["timestamp"].astimezone(dt.timezone.utc).date()
+        seconds = None if at is None else (at - r["timestamp"]) // dt.timedelta(seconds=1)
+        delays.setdefault((r["topic"], day), []).append(seconds)
+    expected = {}
+    for key, found in delays.items():
+        known = sorted(s for s in found if s is not None)
+        at = lambda percent: known[-(-percent * len(known) // 100) - 1] if known else None
+        expected[key] = (len(known), len(found) - len(known), at(50), at(95), at(100))
+    assert {(r["topic"], r["day"]): tuple(r)[2:] for r in M.commit_delay(spark, d).collect()} == expected

@@ -13,8 +13,8 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from parityflow.plans import windows as PW
-from parityflow.sources.text_files import read_window_lines, write_window_lines
-from parityflow.streaming.windows import emit_on_close
+from parityflow.sources.text_files import compact_windows, read_window_lines, write_window_lines
+from parityflow.streaming.windows import END_OF_INPUT, WindowFiles
 
 
 def _utc(v):
@@ -74,18 +74,25 @@ def test_resume_positions_match_sql(spark, tables):
 
 def test_sink_and_compaction_reports(spark):
     d = data_dir("sf0.001")
-    lines = PW.windowed_text_sink(spark, d)
-    manifest = {(r["route"], _utc(r["window_start"])): r["lines"] for r in PW.window_manifest(spark, d).collect()}
-    got = {}
-    for r in lines.collect():
-        k = (r["route"], _utc(r["window_start"]))
-        got[k] = got.get(k, 0) + 1
-    assert got == manifest
+    stored = {r.line_id: r for r in spark.read.parquet(os.path.join(d, "line_batches.parquet")).collect()}
+    expected = sorted((r.route, _utc(r.ts).replace(second=0, microsecond=0), r.value) for r in stored.values())
+    assert _rows(PW.windowed_text_sink(spark, d).collect(), ["route", "window_start", "value"]) == expected
+    lines = {}
+    for route, window, _ in expected:
+        lines[route, window] = lines.get((route, window), 0) + 1
     compacted = PW.window_compaction(spark, d).collect()
-    assert {(r["route"], _utc(r["window_start"])): r["lines"] for r in compacted} == manifest
+    assert {(r["route"], _utc(r["window_start"])): r["lines"] for r in compacted} == lines
     assert {r["files"] for r in compacted} == {1}
 
 
+def test_closed_windows_are_written(spark):
+    kept = PW.closed_windows(spark, data_dir("sf0.001"))
+    root = kept.inputFiles()[0].partition("/lines/")[0]
+    files = read_window_lines(spark, f"{root}/files")
+    columns = ["route", "window_start", "value"]
+    assert _rows(files.collect(), columns) == _rows(kept.collect(), columns)
+
+
 # The micro-batches of a small made-up stream, one file each.
 BATCHES = [
     [("a", "00:00:00"), ("b", "00:00:30")],
@@ -154,35 +161,44 @@ def test_stateless_sink_writes_every_line_and_restarts_cleanly(spark):
     assert {r["file"] for r in again.collect()} == files
 
 
-def test_emit_on_close_drops_late_lines_and_waits_for_close(spark):
+@pytest.mark.parametrize("drop_late", [True, False])
+def test_window_files_wait_for_close(spark, drop_late):
     src = _stream_source(spark)
-    out = tempfile.mkdtemp(prefix="run-close-")
-    emitted = emit_on_close(_lines_stream(spark, src), time_col="ts")
-    q = (
-        emitted.select("folder", "window_start", F.explode("values").alias("value"))
-        .writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
-        .start(os.path.join(out, "rows"))
-    )
-    q.awaitTermination()
-    got = _by_window(spark.read.parquet(os.path.join(out, "rows")))
-    assert got == {"00:00": ["a", "b", "c"], "00:01": ["d"]}
-
-
-def test_compacting_named_windows_only(spark):
-    from parityflow.sources.text_files import compact_windows
-
-    root = tempfile.mkdtemp(prefix="run-named-")
-    rows = [("a", dt.datetime(2025, 1, 1, 0, m), f"v{m}{i}", b) for m in range(3) for i in range(2) for b in range(2)]
-    lines = spark.createDataFrame(rows, "folder STRING, window_start TIMESTAMP, value STRING, batch BIGINT")
-    write_window_lines(lines, os.path.join(root, "staging"), ["a"])
-    compact_windows(spark, os.path.join(root, "staging"), os.path.join(root, "files"), ["a"],
-                    windows=[("a", "20250101T0000"), ("a", "20250101T0002")])
-    got = read_window_lines(spark, os.path.join(root, "files"), ["a"]).collect()
-    by_window = {}
-    for r in got:
-        by_window.setdefault(_utc(r["window_start"]).strftime("%H:%M"), []).append((r["value"], r["file"]))
-    assert sorted(by_window) == ["00:00", "00:02"]
-    for w, items in by_window.items():
-        assert len({f for _, f in items}) == 1
-        assert sorted(v for v, _ in items) == sorted([f"v{w[-1]}0"] * 2 + [f"v{w[-1]}1"] * 2)
+    files = WindowFiles(spark, tempfile.mkdtemp(prefix="run-close-"), drop_late)
+
+    def deliver(batch, batch_id):
+        lines = batch.withColumn("window_start", F.window("ts", "1 minute")["start"])
+        files.stage(lines, batch_id, "ts")
+        files.stage(lines, batch_id, "ts")  # as a replay does
+        files.write(files.latest())
+
+    query = _lines_stream(spark, src).writeStream.foreachBatch(deliver).option("checkpointLocation", files.path("checkpoint"))
+    query.trigger(availableNow=True).start().awaitTermination()
+    read = lambda: _by_window(read_window_lines(spark, files.path("files"), ["r"]))
+    first = ["a", "b", "c"] if drop_late else ["a", "b", "c", "late"]
+    assert read() == {"00:00": first, "00:01": ["d"]}
+    files.write(END_OF_INPUT)
+    assert read() == {"00:00": first, "00:01": ["d"], "00:02": ["e", "f"]}
+
+
+def test_compaction_replaces_files_in_place(spark):
+    root = tempfile.mkdtemp(prefix="run-compact-")
+    rows = [("a", dt.datetime(2025, 1, 1, 0, m), f"v{m}{i}", b) for m in range(3) for i in range(2) for b in range(1 + (m > 0))]
+    lines = spark.createDataFrame(rows, "route STRING, window_start TIMESTAMP, value STRING, batch BIGINT")
+    sink = os.path.join(root, "sink")
+    write_window_lines(lines, sink)
+    read = lambda: sorted((r.file, r.value) for r in read_window_lines(spark, sink).collect())
+    before = read()
+    compact_windows(spark, sink, os.path.join(root, "copy"))
+    after = read()
+    assert [v for _, v in sorted(after, key=lambda r: r[1])] == sorted(v for _, v in before)
+    assert len({f for f, _ in after}) == 3
+    # The first window had one file, which stays.
+    assert {f for f, v in after if v[1] == "0"} == {f for f, v in before if v[1] == "0"}
+    compact_windows(spark, sink, os.path.join(root, "copy2"))
+    assert read() == after
+    # A run that stopped after it had removed a window's files is ended.
+    lost = os.path.join(sink, "route=a", "window=20250101T0001")
+    os.rename(lost, os.path.join(root, "lost"))
+    compact_windows(spark, sink, os.path.join(root, "copy"))
+    assert sorted(v for _, v in read()) == sorted(v for _, v in before)
