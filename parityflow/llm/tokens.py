@@ -11,7 +11,7 @@ import re
 from array import array
 
 # Words a worker remembers; later ones are tokenized each time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _ENDS = frozenset(".,;:!?")
