@@ -34,9 +34,12 @@ from parityflow.plans.tables import table
 # Bytes of a string that counts as repeated, and of an anchor.
 STRING_BYTES = 50
 ANCHOR_BYTES = 16
-# Text per shard, and text around anchors that one suffix array sorts.
-SHARD_BYTES = 1 << 20
-SLICE_BYTES = 2 << 20
+# Text per shard.  What travels to a shard goes together, which compresses well;
+# there, anchors are dealt over so many suffix arrays, which keeps memory low.
+SHARD_BYTES = 8 << 20
+ARRAYS = 8
+# Text that one suffix array sorts at most.
+SLICE_BYTES = 4 << 20
 # Documents whose spans or anchors every task may hold.
 BROADCAST_DOCUMENTS = 300_000
 # Strings whose anchors are chosen at a time; places take so many bits.
@@ -214,6 +217,22 @@ def _copied(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return copied
 
 
+def _repeats(data: np.ndarray, ids: np.ndarray, at: np.ndarray, count: np.ndarray, size: int) -> list:
+    """The spans of documents that repeat an earlier one, given stretches of
+    text: their document, place in it, number of strings and bytes."""
+    end = np.cumsum(count + size - 1)
+    begin = end - (count + size - 1)
+    copied = _copied(hashed_spans(data + np.uint64(1), begin, end) + count.astype(np.uint64), ids)
+    found = [(ids[copied], at[copied], (at + end - begin)[copied])]
+    data = data[np.repeat(~copied, end - begin)]
+    ids, at, count = ids[~copied], at[~copied], count[~copied]
+    begin = np.cumsum(count + size - 1) - (count + size - 1)
+    first = first_documents(data, begin, count, ids, size, SLICE_BYTES)
+    owner, place = np.repeat(ids, count), _ranges(at, count)
+    repeated = first < owner
+    return [*found, _joined(owner[repeated], place[repeated], place[repeated] + size)]
+
+
 def _joined(docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans in order of place, joined where they touch in one document."""
     fresh = np.ones(len(docs), bool)
@@ -298,37 +317,32 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = []
             if copied.any():
                 spans = _joined(ids[copied], at[copied], (at + end - begin)[copied])
-                rows.append((int(hashes[0] % shards), *map(_squeeze, spans), None))
-            ids, at, count, begin, end = (x[~copied] for x in (ids, at, count, begin, end))
+                rows.append((int(hashes[0] % shards), *map(_squeeze, spans), None, None))
+            array = (hashes // shards % np.uint64(ARRAYS)).astype(np.int64)
+            ids, at, count, begin, end, array = (x[~copied] for x in (ids, at, count, begin, end, array))
             whole = data.tobytes()
             for k, r in _by_shard((hashes[~copied] % shards).astype(np.int64)):
+                r = r[np.argsort(array[r], kind="stable")]
                 text = b"".join([whole[a:b] for a, b in zip(begin[r].tolist(), end[r].tolist(), strict=True)])
-                rows.append((k, _squeeze(ids[r]), _squeeze(at[r]), _squeeze(count[r]), zstandard.compress(text, 1)))
-            yield _table(rows, "shard ids begins ends text", [number, binary, binary, binary, binary])
+                rows.append((k, *(_squeeze(x[r]) for x in (ids, at, count, array)), zstandard.compress(text, 1)))
+            yield _table(rows, "shard ids begins ends arrays text", [number, binary, binary, binary, binary, binary])
 
     def find_repeats(rows: pa.Table) -> pa.Table:
         known = [s is None for s in rows.column("text").to_pylist()]
         done, rows = rows.filter(pa.array(known)), rows.filter(pa.array([not k for k in known]))
         found = [[_all(done, c) for c in ("ids", "begins", "ends")]] if done.num_rows else []
         if rows.num_rows:
-            ids, at, count = (_all(rows, c) for c in ("ids", "begins", "ends"))
+            ids, at, count, array = (_all(rows, c) for c in ("ids", "begins", "ends", "arrays"))
             data = np.frombuffer(b"".join(map(zstandard.decompress, rows.column("text").to_pylist())), np.uint8)
-            end = np.cumsum(count + size - 1)
-            begin = end - (count + size - 1)
-            copied = _copied(hashed_spans(data + np.uint64(1), begin, end) + count.astype(np.uint64), ids)
-            found.append([ids[copied], at[copied], (at + end - begin)[copied]])
-            kept = _ranges(begin[~copied], (end - begin)[~copied])
-            ids, at, count = ids[~copied], at[~copied], count[~copied]
-            begin = np.cumsum(count + size - 1) - (count + size - 1)
-            first = first_documents(data[kept], begin, count, ids, size, SLICE_BYTES)
-            owner, place = np.repeat(ids, count), _ranges(at, count)
-            repeated = first < owner
-            owner, place = owner[repeated], place[repeated]
-            found.append(_joined(owner, place, place + size))
+            for part in range(ARRAYS):
+                own = array == part
+                if own.any():
+                    text = data[np.repeat(own, count + size - 1)]
+                    found += _repeats(text, ids[own], at[own], count[own], size)
         return pa.table(dict(zip(("doc_id", "begin", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     around = join_small(texts, shared, "doc_id", max_rows=BROADCAST_DOCUMENTS)
-    around = around.mapInArrow(deal_text, "shard long, ids binary, begins binary, ends binary, text binary")
+    around = around.mapInArrow(deal_text, "shard long, ids binary, begins binary, ends binary, arrays binary, text binary")
     spans = around.groupBy("shard").applyInArrow(find_repeats, "doc_id long, begin long, end long")
 
     # Join spans that overlap or touch.
