@@ -111,7 +111,9 @@ def write_window_files(lines: DataFrame, root: str, folders: Iterable[str] | Non
 
     Rows are hash-partitioned by route and window first, so every window is
     written by a single task; only the windows present are replaced, others
-    are left untouched.  ``folders`` as in :func:`write_window_lines`.
+    are left untouched.  ``lines`` has ``window_start``, ``value`` and, when
+    ``folders`` names the route folders, ``folder``; otherwise ``route``, and
+    each route gets a ``route=`` folder.
     """
     df = lines.withColumn("window", window_label("window_start"))
     if folders is None:

@@ -53,10 +53,7 @@ class WindowFiles:
         """Keep a micro-batch's lines: ``folder``, ``window_start``, ``value``
         and the event time.  Staging it again replaces it."""
         before = self.latest(batch_id - 1)
-        if self.drop_late:
-            kept = lines.where(F.unix_micros("window_start") + MINUTE > before)
-        else:
-            kept = lines
+        kept = lines.where(F.unix_micros("window_start") + MINUTE > before) if self.drop_late else lines
         kept.select("folder", "window_start", "value").write.mode("overwrite").parquet(batch_path(self.path("staged"), batch_id))
         latest = F.greatest(F.lit(before), F.max(F.unix_micros(time_col)))
         lines.agg(latest.alias("latest")).write.mode("overwrite").parquet(batch_path(self.path("latest"), batch_id))
@@ -73,12 +70,13 @@ class WindowFiles:
         """Write the file of each window that ended by ``until`` (epoch
         microseconds) and changed since it was last written."""
         staged = read_batches(self.spark, self.path("staged"), _STAGED)
-        since, written = max(((int(b), int(t)) for b, t in (m.split("_") for m in marks(self.spark, self.path("written")))), default=(-1, _BEGINNING))
+        earlier = [tuple(map(int, m.split("_"))) for m in marks(self.spark, self.path("written"))]
+        since, written = max(earlier, default=(-1, _BEGINNING))
         end = F.unix_micros("window_start") + MINUTE
         due = staged.where(((F.col("batch") > since) | (end > written)) & (end <= until)).select("folder", "window_start").distinct()
         due = due.persist()
         try:
-            size, first, through = due.agg(F.count(F.lit(1)), F.min("window_start"), F.lit(0)).first()
+            size, first = due.agg(F.count(F.lit(1)), F.min("window_start")).first()
             through = staged.agg(F.max("batch")).first()[0]
             if size:
                 # Older lines than the first due window are skipped by the scan.
