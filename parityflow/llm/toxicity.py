@@ -1,7 +1,8 @@
 """Toxicity of texts, from a lexicon that is learned and matched with edits.
 
 Labelled texts show which words, or beginnings of words where endings vary,
-are far more frequent in toxic texts.  They form a trie.  Levenshtein automata
+are far more frequent in toxic texts, and too often so to be chance.  They form
+a trie.  Levenshtein automata
 intersected with it make one table-driven automaton that reads every word of a
 text once and accepts the terms also where they are misspelled.  Around each
 hit, a window of text tells abuse from quotation.  A logistic model of a text's
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -27,9 +29,11 @@ from parityflow.plans.tables import table
 
 # Labelled texts of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 4_000
-# A term is this many times as frequent in toxic texts as in others, occurs in
-# this share of them, and is one of so many.
-LEAST_RATIO, LEAST_SHARE, MOST_TERMS = 8, 0.025, 500
+# A term is this many times as frequent in toxic texts as in others.  Of the
+# terms, this share may be expected to be so by chance.
+LEAST_RATIO, CHANCE_SHARE = 8, 0.01
+# Texts are near copies if the smallest hash of so many words in a row is equal.
+COPY_WORDS = 3
 # Letters of a beginning of a word, and of a term that may be misspelled.
 STEM_LETTERS, FUZZY_LETTERS = 4, 5
 LONGEST_TERM = 14
@@ -108,13 +112,14 @@ class Automaton:
             exact.append(any(ends[p] and not e for p, e in positions))
             near.append(any(ends[p] >= FUZZY_LETTERS for p, _ in positions))
             row = [0] * (other + 1)
-            for letter in range(1, other + 1) if not exact[-1] else ():
+            # Letters that no position goes on with lead to the same state.
+            for letter in {other}.union(*(children[p] for p, _ in positions)) if not exact[-1] else ():
                 nxt = closed(after(positions, letter))
                 if nxt not in states:
                     states[nxt] = len(states)
                     pending.append(nxt)
                 row[letter] = states[nxt]
-            step.append(row)
+            step.append([0] + [to or row[other] for to in row[1:]])
         return cls(letters, np.array(step, np.int32), np.array(exact), np.array(near))
 
     def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,24 +180,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(hit_features(texts, self.terms) @ self.weights[1:] + self.weights[0])))
 
 
-def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> tuple[str, ...]:
-    """The terms among beginnings of words, given in how many toxic and clean
-    texts each occurs: the shortest that tell toxic texts, made longer as long
-    as that loses hardly any text."""
-    known = {stem: (t, c) for stem, t, c in counts}
-    chosen = []
-    for stem in sorted(known, key=len):
-        if any(stem.startswith(c[0]) for c in chosen):
+def telling_counts(counts: list[tuple[int, int, int]], tested: int, toxic: int, clean: int) -> list[tuple[int, int]]:
+    """Which numbers of toxic and clean texts are too uneven to be chance.
+
+    ``counts`` has them with the number of terms that they hold for, out of
+    ``tested`` terms.  The binomial test of each is held against the false
+    discovery rate (Benjamini and Hochberg), so that a term of few texts is
+    kept if hardly any of them is clean.
+    """
+    logs = np.concatenate([np.zeros(1), np.cumsum(np.log(np.arange(1, toxic + clean + 1)))])
+    q = toxic / (toxic + clean)
+    tests = []
+    for t, c, terms in counts:
+        k = np.arange(t, t + c + 1)
+        chance = np.exp(logs[t + c] - logs[k] - logs[t + c - k] + k * math.log(q) + (t + c - k) * math.log(1 - q)).sum()
+        tests.append((chance, t, c, terms))
+    tests.sort()
+    ranks = np.cumsum([terms for *_, terms in tests])
+    passed = [i for i, (chance, *_) in enumerate(tests) if chance * tested <= CHANCE_SHARE * ranks[i]]
+    return [(t, c) for _, t, c, _ in tests[: max(passed, default=-1) + 1]]
+
+
+def choose_terms(counts: dict[str, int]) -> tuple[str, ...]:
+    """The terms among telling beginnings of words, given in how many toxic
+    texts each occurs: the shortest, made longer as long as that loses hardly
+    any text.  What it loses is covered by terms of its own."""
+    stems = sorted(counts)
+    chosen, covered = set(), set()
+    for stem in sorted(stems, key=len):
+        if stem in covered or any(stem[:n] in chosen for n in range(STEM_LETTERS, len(stem))):
             continue
-        t, c = known[stem]
-        if t / toxic >= LEAST_RATIO * (c + 0.5) / clean:
-            longest = stem
-            for longer in sorted((s for s in known if s.startswith(stem)), key=len):
-                if longer.startswith(longest) and known[longer][0] >= 0.95 * t:
-                    longest = longer
-            chosen.append((stem, longest, t))
-    chosen.sort(key=lambda c: (-c[2], c[1]))
-    return tuple(sorted(c[1] for c in chosen[:MOST_TERMS]))
+        longest = stem
+        same = stems[bisect_left(stems, stem) : bisect_left(stems, stem + chr(0x10FFFF))]
+        for longer in sorted(same, key=len):
+            if longer.startswith(longest) and counts[longer] >= 0.95 * counts[stem]:
+                longest = longer
+        chosen.add(longest)
+        covered |= {longest[:n] for n in range(STEM_LETTERS, len(longest) + 1)}
+    return tuple(sorted(chosen))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> list[float]:
@@ -225,19 +250,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = first(0).unionByName(first(1)).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = join_small(texts, chosen, "id", rows=2 * SAMPLE_ROWS).select("id", "text", "toxic").checkpoint()
-    size = dict(sample.groupBy("toxic").count().collect())
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]{%d,})" % STEM_LETTERS))
+    # Near copies are no evidence of their own: they count as one text.
+    begins = F.sequence(F.lit(1), F.greatest(F.size("words") - (COPY_WORDS - 1), F.lit(1)))
+    origin = F.array_min(F.transform(begins, lambda i: F.xxhash64(F.slice("words", i, COPY_WORDS))))
+    read = sample.select("toxic", words.alias("words")).select("toxic", "words", origin.alias("origin")).checkpoint()
+    size = dict(read.groupBy("toxic").agg(F.countDistinct("origin")).collect())
     if len(size) < 2:
         return ToxicityModel()
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]{%d,})" % STEM_LETTERS)))
     lengths = lambda w: F.sequence(F.lit(STEM_LETTERS), F.least(F.length(w), F.lit(LONGEST_TERM)))
-    stems = F.flatten(F.transform(words, lambda w: F.transform(lengths(w), lambda n: F.substring(w, 1, n))))
-    counts = sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).groupBy("stem")
-    counts = counts.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    stems = F.flatten(F.transform(F.array_distinct("words"), lambda w: F.transform(lengths(w), lambda n: F.substring(w, 1, n))))
+    counts = read.select("toxic", "origin", F.explode(F.array_distinct(stems)).alias("stem")).distinct().groupBy("stem")
+    counts = counts.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
     share = F.col("t") / size[1] / ((F.col("c") + 0.5) / size[0])
-    telling = counts.where((F.col("t") >= max(5, math.ceil(LEAST_SHARE * size[1]))) & (share >= LEAST_RATIO))
-    telling = telling.orderBy(F.desc("t"), "stem").limit(20 * MOST_TERMS)
-    terms = choose_terms([tuple(r) for r in telling.collect()], size[1], size[0])
+    frequent = counts.where(share >= LEAST_RATIO)
+    telling = telling_counts([tuple(r) for r in frequent.groupBy("t", "c").count().collect()], counts.count(), size[1], size[0])
+    telling = docs.sparkSession.createDataFrame(telling, "t long, c long")
+    terms = choose_terms({r.stem: r.t for r in join_small(frequent, telling, ["t", "c"]).collect()})
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch)):

@@ -61,6 +61,22 @@ def test_held_out_accuracy(spark):
     assert share[0] > 0.98 and share[1] > 0.8
 
 
+def test_terms_of_a_rare_language_are_learned(spark):
+    """Made-up texts: few toxic ones are in another language, and near copies
+    of one toxic text have a word of their own."""
+    random.seed(2)
+    some = lambda begin: " ".join(begin + "".join(random.choices("abcdefgh", k=2)) for _ in range(12))
+    texts = [(some("word"), 0) for _ in range(1200)] + [(some("word") + " blockhead", 1) for _ in range(500)]
+    texts += [(some("parola"), 0) for _ in range(60)] + [(some("parola") + " zuccone", 1) for _ in range(10)]
+    copied = " ".join("word" + "".join(random.choices("abcdefgh", k=2)) for _ in range(60))
+    texts += [(f"{copied} innocent {copied[::-1]} blockhead {i}", 1) for i in range(12)]
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    assert model.terms == ("blockhead", "zuccone")
+    assert (model.score(pa.array(["parola zuccone", "parola", "word innocent"])) >= 0.5).tolist() == [True, False, False]
+
+
 @pytest.mark.parametrize("labelled", [[], [(1, 1), (2, None), (None, 0)]])
 def test_without_both_classes_all_documents_stay(spark, labelled):
     docs = spark.createDataFrame([(1, "a", "x"), (2, None, "x"), (None, "", None), (1, "a", "x")], "doc_id long, text string, toxicity string")
