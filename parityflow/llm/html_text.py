@@ -1,9 +1,9 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Every element that can hold a part of a page is hashed with all it contains,
-and Spark counts on how many pages of a host each such subtree occurs.  Those
-on many pages are the site's template and are removed, along with elements
-whose tag or name says that they are not the article.
+and Spark counts with how many different contents each such subtree occurs on
+a host.  Those on most of its pages are the site's template and are removed,
+along with elements whose tag or name says that they are not the article.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from parityflow.llm.words import parts
 from parityflow.operators.joins import join_small
 from parityflow.plans.tables import table
 
-# A subtree on so many pages of a host belongs to the site's template.
-MANY_PAGES = 10
+# A subtree on so many different pages of a host, and on more than this share of
+# them, belongs to the site's template.
+MANY_PAGES, PAGE_SHARE = 10, 0.5
 
 # Content that is no text, up to its closing tag or the page's end.
 _RAW = re.compile(
@@ -53,9 +54,9 @@ class _Page:
         self.template = template
         self.blocks: list[tuple[str, bool]] = []  # text, and whether in an article
         self.repeated: list[tuple[str, bool]] = []
-        self.subtrees: set[int] = set()
+        self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, blocks before and up to its end, in an article
         self.text: list[str] = []
-        self.open: list[tuple[str, int, int, bool]] = []  # tag, place, blocks before, dropped
+        self.open: list[tuple[str, int, int, int, bool]] = []  # tag, place, blocks and subtrees before, dropped
         self.inside = 0
         at = 0
         for tag in _TAG.finditer(self.html):
@@ -79,7 +80,7 @@ class _Page:
         if name in _VOID or name in _TEXT_BLOCKS:
             return
         self.inside += name in _MAIN
-        self.open.append((name, tag.start(), len(self.blocks), self._is_dropped(name, tag[3])))
+        self.open.append((name, tag.start(), len(self.blocks), len(self.subtrees), self._is_dropped(name, tag[3])))
 
     def _is_dropped(self, name: str, attributes: str) -> bool:
         if name in _DROPPED or (name == "header" and not self.inside):
@@ -101,13 +102,13 @@ class _Page:
     def _close_down_to(self, depth: int, end: int) -> None:
         self._flush()
         while len(self.open) > depth:
-            name, begin, before, dropped = self.open.pop()
+            name, begin, before, subtrees, dropped = self.open.pop()
             self.inside -= name in _MAIN
             if dropped:
-                del self.blocks[before:]
-            elif name in _HOLDERS and not self._is_prose(before, begin, end):
+                del self.blocks[before:], self.subtrees[subtrees:]
+            elif name in _HOLDERS and len(self.blocks) > before and not self._is_prose(before, begin, end):
                 subtree = xxhash.xxh64_intdigest(self.html[begin:end]) - (1 << 63)
-                self.subtrees.add(subtree)
+                self.subtrees.append((subtree, before, len(self.blocks), self.inside > 0))
                 if subtree in self.template:
                     self.repeated += self.blocks[before:]
                     del self.blocks[before:]
@@ -117,6 +118,21 @@ class _Page:
         stay even if other pages of the host have them too."""
         return self.inside > 0 and re.search(r"<(?:p|h[1-6])[\s>]", self.html[begin:end], re.IGNORECASE) is not None
 
+    def contents(self) -> tuple[int, dict[int, int]]:
+        """A hash of the page's text, and for each subtree one of the text
+        that is left without it.  In an article, only its text counts."""
+        sums, article = [0], [0]
+        for text, inside in self.blocks:
+            value = xxhash.xxh64_intdigest(text)
+            sums.append(sums[-1] + value)
+            article.append(article[-1] + value * inside)
+        signed = lambda x: (x & ((1 << 64) - 1)) - (1 << 63)
+        rest = {}
+        for subtree, begin, end, inside in self.subtrees:
+            of = article if inside else sums
+            rest[subtree] = signed(of[-1] - of[end] + of[begin])
+        return signed(article[-1] or sums[-1]), rest
+
     def main_text(self) -> str:
         blocks = self.blocks or self.repeated
         article = [text for text, inside in blocks if inside]
@@ -128,13 +144,14 @@ def main_text(html: str | None, template: Iterable[int] = ()) -> str:
     return _Page(html or "", frozenset(template)).main_text()
 
 
-def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES, page_share: float = PAGE_SHARE) -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``.
 
     ``pages`` has these columns with ``html`` for ``text``; others are ignored.
     White space inside a block becomes one space, and so does the end of a
     block.  If a page has an article, only that counts.  A page that consists
-    of its site's template alone keeps its text.  Null or empty markup gives
+    of its site's template alone keeps its text.  Copies of a page count as one
+    when the template is looked for.  Null or empty markup gives
     an empty text.  Pages without a usable address form one host.  Rows that
     repeat an identifier are extracted one by one.
     """
@@ -143,13 +160,16 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
 
     def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch)):
-            found = [list(_Page(html or "").subtrees) for html in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "found"])
-
-    found = pages.select("page_id", "html", "host").mapInArrow(subtrees, "page_id long, host string, found array<long>")
-    found = found.select("page_id", "host", F.explode("found").alias("subtree")).checkpoint()
-    template = found.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= many_pages)
-    held = join_small(found, template.drop("pages"), ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
+            contents, found = zip(*(_Page(html or "").contents() for html in part.column(1).to_pylist()), strict=True)
+            found = pa.array([list(f.items()) for f in found], pa.map_(pa.int64(), pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(contents, pa.int64()), found], ["page_id", "host", "content", "found"])
+
+    read = pages.select("page_id", "html", "host").mapInArrow(subtrees, "page_id long, host string, content long, found map<long,long>").checkpoint()
+    sizes = read.groupBy("host").agg(F.countDistinct("content").alias("size")).where(F.col("size") >= many_pages)
+    found = read.select("page_id", "host", F.explode("found").alias("subtree", "rest"))
+    template = found.groupBy("host", "subtree").agg(F.countDistinct("rest").alias("pages")).where(F.col("pages") >= many_pages)
+    template = join_small(template, sizes, "host").where(F.col("pages") > page_share * F.col("size")).select("host", "subtree").checkpoint()
+    held = join_small(found, template, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch)):

@@ -36,6 +36,20 @@ def test_template_of_a_host_is_removed(spark):
     assert found == expected
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    """Made-up pages: a host with copies of an article, and one where a page
+    without an article was published again under many dates."""
+    article = "<article><h1>Prices</h1><ul><li>Tea 3</li></ul><table><tr><td>Cake 4</td></tr></table></article>"
+    rows = [(i, "http://a.example", f"<p>Seen {i} times</p>{article}") for i in range(2 * MANY_PAGES)]
+    menu, story = "<div>Home News</div>", "<div><p>The whole story</p></div>"
+    rows += [(100 + i, "http://b.example", f"{menu}<p>Day {i}</p>{story}") for i in range(MANY_PAGES)]
+    rows += [(200 + i, "http://b.example", f"{menu}<p>Other page {i}</p>") for i in range(2 * MANY_PAGES)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: "Prices Tea 3 Cake 4" for i in range(2 * MANY_PAGES)}
+    expected |= {100 + i: f"Day {i} The whole story" for i in range(MANY_PAGES)}
+    assert found == expected | {200 + i: f"Other page {i}" for i in range(2 * MANY_PAGES)}
+
+
 def test_articles_of_stored_pages(spark):
     pages = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
     html = {r.page_id: r.html for r in pages.collect()}
