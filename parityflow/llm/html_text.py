@@ -39,25 +39,34 @@ _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr c
 _BLOCKS = _HOLDERS | _TEXT_BLOCKS | frozenset("html head body article main tbody thead tfoot option".split())
 _MAIN = frozenset(("article", "main"))
 _DROPPED = frozenset("nav footer aside form menu dialog button fieldset".split())
+# Whole names: a "has-sidebar" is no sidebar.
 _DROPPED_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup
     modal overlay newsletter subscribe subscription signup login sidebar menu nav navigation navbar breadcrumb breadcrumbs footer masthead
-    comment comments disqus respond related recommended share sharing social toolbar search widget complementary contentinfo""".split()
+    comment comments disqus respond related recommended share sharing social toolbar search widget complementary contentinfo
+    ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle cookie-banner cookie-bar cookie-consent cookie-notice gdpr-banner
+    newsletter-form newsletter-signup main-menu main-nav main-navigation nav-bar nav-links nav-menu post-navigation site-nav site-navigation
+    sidebar-left sidebar-right sidebar-primary primary-sidebar widget-area site-footer page-footer footer-widgets comment-form comment-list
+    comments-area comments-section post-comments disqus-thread related-articles related-posts recommended-posts share-buttons share-links
+    social-icons social-links social-media social-share search-box search-form""".split()
 )
 
 
 class _Page:
     """One pass over a page's markup, collecting its text blocks."""
 
-    def __init__(self, html: str, template: frozenset[int] = frozenset()):
+    def __init__(self, html: str, template: frozenset[int] = frozenset(), keep_articles: bool = False):
         self.html = _RAW.sub(" ", html)
         self.template = template
+        self.keep_articles = keep_articles  # also in elements with a dropped name
+        self.lost_article = False
         self.blocks: list[tuple[str, bool]] = []  # text, and whether in an article
         self.repeated: list[tuple[str, bool]] = []
         self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, blocks before and up to its end, in an article
         self.text: list[str] = []
-        self.open: list[tuple[str, int, int, int, bool]] = []  # tag, place, blocks and subtrees before, dropped
-        self.inside = 0
+        # Tag, place, blocks, subtrees and main elements before, dropped, dropped by name.
+        self.open: list[tuple[str, int, int, int, int, bool, bool]] = []
+        self.inside = self.mains = 0
         at = 0
         for tag in _TAG.finditer(self.html):
             self.text.append(self.html[at : tag.start()])
@@ -80,15 +89,28 @@ class _Page:
         if name in _VOID or name in _TEXT_BLOCKS:
             return
         self.inside += name in _MAIN
-        self.open.append((name, tag.start(), len(self.blocks), len(self.subtrees), self._is_dropped(name, tag[3])))
+        self.open.append((name, tag.start(), len(self.blocks), len(self.subtrees), self.mains, *self._is_dropped(name, tag[3])))
+        self.mains += name == "main"
 
-    def _is_dropped(self, name: str, attributes: str) -> bool:
+    def _is_dropped(self, name: str, attributes: str) -> tuple[bool, bool]:
+        """Whether an element is dropped whatever it holds, and whether it is
+        unless it is or holds the page's article."""
         if name in _DROPPED or (name == "header" and not self.inside):
-            return True
+            return True, False
         if not attributes or name in ("html", "body"):
+            return False, False
+        named = {w for value in _NAMES.findall(attributes) for w in value.strip("\"'").lower().replace("_", "-").split()}
+        return bool(_HIDDEN.search(attributes)), not named.isdisjoint(_DROPPED_NAMES)
+
+    def _holds_article(self, before: int, mains: int) -> bool:
+        """Whether the element that ends here is or holds the page's main
+        element, or, if these are kept, an article that is in no other."""
+        if self.mains > mains:
+            return True
+        if self.inside or not any(inside for _, inside in self.blocks[before:]):
             return False
-        named = {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-        return bool(named & _DROPPED_NAMES) or bool(_HIDDEN.search(attributes))
+        self.lost_article |= not self.keep_articles
+        return self.keep_articles
 
     def _close(self, name: str, tag: re.Match) -> None:
         if name not in _BLOCKS and name not in _DROPPED:
@@ -102,9 +124,9 @@ class _Page:
     def _close_down_to(self, depth: int, end: int) -> None:
         self._flush()
         while len(self.open) > depth:
-            name, begin, before, subtrees, dropped = self.open.pop()
+            name, begin, before, subtrees, mains, dropped, named = self.open.pop()
             self.inside -= name in _MAIN
-            if dropped:
+            if dropped or (named and not self._holds_article(before, mains)):
                 del self.blocks[before:], self.subtrees[subtrees:]
             elif name in _HOLDERS and len(self.blocks) > before and not self._is_prose(before, begin, end):
                 subtree = xxhash.xxh64_intdigest(self.html[begin:end]) - (1 << 63)
@@ -139,9 +161,18 @@ class _Page:
         return " ".join(article or [text for text, _ in blocks])
 
 
+def _read(html: str | None, template: Iterable[int] = ()) -> _Page:
+    """The page, with articles in elements of a dropped name if it has no other."""
+    template = frozenset(template)
+    page = _Page(html or "", template)
+    if page.lost_article and not any(inside for _, inside in page.blocks + page.repeated):
+        return _Page(html or "", template, keep_articles=True)
+    return page
+
+
 def main_text(html: str | None, template: Iterable[int] = ()) -> str:
     """The main text of a page, given the hashes of its host's template."""
-    return _Page(html or "", frozenset(template)).main_text()
+    return _read(html, template).main_text()
 
 
 def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES, page_share: float = PAGE_SHARE) -> DataFrame:
@@ -160,7 +191,7 @@ def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES, page_share: flo
 
     def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch)):
-            contents, found = zip(*(_Page(html or "").contents() for html in part.column(1).to_pylist()), strict=True)
+            contents, found = zip(*(_read(html).contents() for html in part.column(1).to_pylist()), strict=True)
             found = pa.array([list(f.items()) for f in found], pa.map_(pa.int64(), pa.int64()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(contents, pa.int64()), found], ["page_id", "host", "content", "found"])
 

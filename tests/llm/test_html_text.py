@@ -24,6 +24,20 @@ def test_odd_markup():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_names_do_not_drop_the_article():
+    side = "<div class='sidebar'>Side</div>"
+    for page in (
+        f"<main class='content no-sidebar'><p>Text</p>{side}</main>",
+        f"<div class='site has-sidebar'><p>Text</p></div>{side}",
+        f"<div class='site sidebar'><div><main><p>Text</p></main></div></div>{side}",
+        f"<div id=search><article><p>Text</p>{side}</article></div><p>Date</p>",
+        "<article class='post widget'><p>Text</p></article>",
+        "<article><p>Text</p></article><div id='comments'><article>First!</article></div>",
+        "<div class='sidebar'><article>Teaser</article></div><main><p>Text</p></main>",
+    ):
+        assert main_text(page) == "Text"
+
+
 def test_template_of_a_host_is_removed(spark):
     notice = "<div><span>Read our rules</span></div>"
     rows = [(i, f"https://A.example/{i}", f"<body>{notice}<div><p>page {i}</p></div>", "x") for i in range(MANY_PAGES)]
