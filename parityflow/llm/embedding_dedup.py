@@ -34,13 +34,15 @@ CALL_ROWS = 4096
 
 
 def buckets(vectors: np.ndarray, tables: int = TABLES, projections: int = PROJECTIONS, step: float = STEP) -> np.ndarray:
-    """The 64-bit bucket of each vector of length one, a column per table."""
+    """The 64-bit bucket of each vector of length one, a column per table.
+    Vectors of different widths share none."""
     random = np.random.default_rng(SEED)
     directions = random.standard_normal((vectors.shape[1], tables * projections))
     steps = np.floor(vectors @ directions / step + random.random(tables * projections)).astype(np.int64)
     steps = steps.view(np.uint64).reshape(len(vectors), tables, projections)
     # Steps are small numbers: mixed first, no two tables' buckets coincide.
-    found = np.broadcast_to(mix(np.arange(1, tables + 1, dtype=np.uint64)), steps.shape[:2])
+    salts = np.arange(1, tables + 1, dtype=np.uint64) + np.uint64(vectors.shape[1] << 32)
+    found = np.broadcast_to(mix(salts), steps.shape[:2])
     for i in range(projections):
         found = mix(found + steps[:, :, i])
     return found.view(np.int64)
@@ -129,8 +131,7 @@ def similar_vectors(
         order = np.lexsort([ids, blocks])
         found = []
         for block in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            widths = {len(vectors[i]) for i in block}
-            if len(block) < 2 or len(widths) > 1:
+            if len(block) < 2:
                 continue
             unit = np.stack([vectors[i] for i in block])
             linked = np.triu(unit @ unit.T >= least_cosine, 1)

@@ -54,5 +54,17 @@ def test_finds_the_links_of_a_brute_force_search(spark, monkeypatch, block_rows)
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_vectors_of_other_widths_hide_no_links(spark):
+    random = np.random.default_rng(6)
+    rows = []
+    for width, pairs in ((16, 150), (8, 300)):
+        for center in random.standard_normal((pairs, width)):
+            rows += [center.tolist(), (center + 0.02 * random.standard_normal(width)).tolist()]
+    rows = [(i, [float(np.float32(x)) for x in v], 0, None) for i, v in enumerate(rows)]
+    links = brute_force(rows)
+    found = {r.vec_id: r.n_links for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: sum(i in link for link in links) for i in found}
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
