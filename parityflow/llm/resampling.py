@@ -40,7 +40,8 @@ _SCORED = "doc_id long, n_words long, n_features long, weight long, score long"
 def gram_buckets(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bucket of every run of up to ``longest`` words, the number of the text
     that it is in, in no order, and how many words each text has."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), SEPARATORS)
+    # In this order: the kernel for lower case misreads a slice that was cast.
+    lists = pc.split_pattern_regex(pc.ascii_lower(texts).fill_null("").cast(pa.large_string()), SEPARATORS)
     words, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
     filled = pc.not_equal(words, "")
     coded = words.filter(filled).dictionary_encode()

@@ -55,7 +55,8 @@ def test_equals_brute_force(spark, longest):
 
 
 def test_buckets_of_runs_stay_inside_their_text():
-    buckets, text, words = gram_buckets(pa.array(["a b", None, "c", "b c d"]), 2, 1 << 32)
+    texts = pa.array(["Other É", "a b", None, "c", "B c d", "É"]).slice(1, 4)
+    buckets, text, words = gram_buckets(texts, 2, 1 << 32)
     expected = [(zlib.crc32(f.encode()), i) for i, t in enumerate(["a b", "", "c", "b c d"]) for f in features_of(t, 2)]
     assert sorted(zip(buckets.tolist(), text.tolist(), strict=True)) == sorted(expected)
     assert words.tolist() == [2, 0, 1, 3]
