@@ -22,6 +22,7 @@ from parityflow.operators.routing import filter_routes, is_even, with_encoded
 from parityflow.operators.routing import rekey_by_uid as rekey
 from parityflow.plans.tables import DEFAULT_AS_OF, MESSAGE_COLUMNS, table, table_path, topic_records
 from parityflow.schema import INPUT_TOPIC
+from parityflow.sources.topic import read_batches
 from parityflow.sources.workdir import fresh_dir
 from parityflow.streaming.jobs import run_resume
 
@@ -223,7 +224,7 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     positions = resume_offsets(commits, stored).cache()
     out = fresh_dir(spark, "resume")
     run_resume(spark, out, positions, table_path(tables_dir, "topic_records"), as_of=as_of)
-    return spark.read.schema(RESUME_SCHEMA).parquet(f"{out}/owed")
+    return read_batches(spark, f"{out}/owed", RESUME_SCHEMA).drop("batch")
 
 
 RESUME_SCHEMA = "partition INT, offset BIGINT, route STRING, reason STRING"

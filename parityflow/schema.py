@@ -28,6 +28,8 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+TOPIC_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TOPIC_SCHEMA.fields)
+
 # Defaults of the two streaming jobs.
 INPUT_TOPIC = "Test"
 WINDOW_LENGTH = "1 minute"

@@ -66,14 +66,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark(spark: SparkSession, path: str) -> None:
-    """Make an empty folder as a marker, all at once or not at all."""
+    """Make an empty folder, all at once or not at all."""
     fs, p = _fs_path(spark, path)
     if not fs.mkdirs(p):
         raise OSError(f"can't make {path}")
 
 
-def marks(spark: SparkSession, path: str) -> list[str]:
-    """The names of the markers in a folder, which may be missing."""
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of what is in a folder, which may be missing."""
     fs, p = _fs_path(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 

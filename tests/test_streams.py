@@ -6,55 +6,97 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from parityflow.schema import TOPIC_SCHEMA
-from parityflow.sources.topic import distinct_stream_records, read_topic_stream
+from parityflow.sources.positions import plan_reads, read_ranges
+from parityflow.sources.topic import TopicInput, batch_path, read_batches, start_stream
 
 T0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
-# Three made-up micro-batches of (partition, offset, minutes after T0); the
-# position (0, 2) is stored twice, once in a later file, and the last record is
+# Three made-up files of (partition, offset, minutes after T0); the positions
+# (0, 2) and (1, 1) are stored twice, also in a later file, and the last record is
 # much older than those before it.
 FILES = [
     [(0, 1, 0), (0, 2, 1), (1, 1, 1)],
-    [(0, 2, 1), (0, 3, 5), (1, 2, 6)],
-    [(1, 1, 1), (0, 4, 9000), (1, 3, 31), (1, 4, -9000)],
+    [(0, 2, 1), (0, 3, 5), (1, 2, 6), (0, 2, 1)],
+    [(1, 1, 1), (0, 4, 9000), (1, 3, 31), (1, 4, -9000), (0, 3_000_000, 2)],
 ]
 
 
-def _source():
-    src = tempfile.mkdtemp(prefix="run-dedup-src-")
-    for i, rows in enumerate(FILES):
-        table = pa.table(
-            {
-                "key": pa.array([f"k{o}".encode() for _, o, _ in rows], pa.binary()),
-                "value": pa.array([b'{"uid":"u","dob":"01-01-2000"}' for _ in rows], pa.binary()),
-                "topic": ["Test"] * len(rows),
-                "partition": pa.array([p for p, _, _ in rows], pa.int32()),
-                "offset": pa.array([o for _, o, _ in rows], pa.int64()),
-                "timestamp": pa.array([T0 + dt.timedelta(minutes=m) for _, _, m in rows], pa.timestamp("us", tz="UTC")),
-                "timestampType": pa.array([0] * len(rows), pa.int32()),
-            }
-        )
-        path = os.path.join(src, f"part-{i}.parquet")
-        pq.write_table(table, path)
-        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    return src
-
-
-def _read(spark, path):
-    out = tempfile.mkdtemp(prefix="run-dedup-out-")
-    stream = distinct_stream_records(read_topic_stream(spark, path, max_files=1))
-    query = stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(out, "ck"))
-    query.trigger(availableNow=True).start(os.path.join(out, "rows")).awaitTermination()
-    rows = spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(out, "rows")).collect()
+def _add(src, i, rows):
+    table = pa.table(
+        {
+            "key": pa.array([f"k{o}".encode() for _, o, _ in rows], pa.binary()),
+            "value": pa.array([b'{"uid":"u","dob":"01-01-2000"}' for _ in rows], pa.binary()),
+            "topic": ["Test"] * len(rows),
+            "partition": pa.array([p for p, _, _ in rows], pa.int32()),
+            "offset": pa.array([o for _, o, _ in rows], pa.int64()),
+            "timestamp": pa.array([T0 + dt.timedelta(minutes=m) for _, _, m in rows], pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * len(rows), pa.int32()),
+        }
+    )
+    path = os.path.join(src, f"part {i}.parquet")
+    pq.write_table(table, path)
+    return path
+
+
+def _positions(rows):
     return sorted((r["partition"], r["offset"]) for r in rows)
 
 
-def test_each_position_once_across_micro_batches(spark):
-    assert _read(spark, _source()) == sorted({(p, o) for rows in FILES for p, o, _ in rows})
+def _keep(root):
+    return lambda records, n: records.write.mode("overwrite").parquet(batch_path(os.path.join(root, "rows"), n))
+
+
+def _kept(spark, root):
+    return read_batches(spark, os.path.join(root, "rows"), "partition INT, offset BIGINT").collect()
+
+
+@pytest.mark.parametrize("most", [1, 3, 100])
+def test_each_position_once_in_bounded_micro_batches(spark, most):
+    src, root = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-out-")
+    for i, rows in enumerate(FILES):
+        _add(src, i, rows)
+    start_stream(spark, TopicInput(src, max_records=most), root, _keep(root))
+    rows = _kept(spark, root)
+    expected = sorted({(p, o) for rows in FILES for p, o, _ in rows})
+    assert _positions(rows) == expected
+    sizes = [sum(r["batch"] == b for r in rows) for b in {r["batch"] for r in rows}]
+    assert max(sizes) <= most and len(sizes) == -(-len(expected) // most)
+
+
+def test_files_that_arrive_later_add_only_new_positions(spark):
+    src, root = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-out-")
+    for i, rows in enumerate(FILES):
+        _add(src, i, rows)
+        start_stream(spark, TopicInput(src), root, _keep(root))
+    assert _positions(_kept(spark, root)) == sorted({(p, o) for rows in FILES for p, o, _ in rows})
+    # Nothing new: no share is planned.
+    before = read_ranges(spark, f"{root}/reads").count()
+    _add(src, 9, FILES[0])
+    start_stream(spark, TopicInput(src), root, _keep(root))
+    assert read_ranges(spark, f"{root}/reads").count() == before
+
+
+def test_a_table_may_be_one_file_and_be_narrowed(spark):
+    path, root = _add(tempfile.mkdtemp(prefix="run-src-"), 1, FILES[2]), tempfile.mkdtemp(prefix="run-out-")
+    start_stream(spark, TopicInput(path, wanted=lambda positions: positions.where("partition = 1")), root, _keep(root))
+    assert _positions(_kept(spark, root)) == [(1, 1), (1, 3), (1, 4)]
+
+
+def test_what_was_seen_grows_with_gaps_not_with_records(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-plan-"), "reads")
+    found = spark.range(5000).selectExpr("int(id % 2) AS partition", "id div 2 AS offset", "'f' AS file").where("offset not in (700, 701, 900)")
+    plan_reads(found, path, 1_000_000)
+    assert sorted((r.partition, r.first, r.last) for r in read_ranges(spark, path).collect()) == [
+        (p, *span) for p in (0, 1) for span in ((0, 699), (702, 899), (901, 2499))
+    ]
 
 
-def test_a_table_may_be_one_file(spark):
-    path = os.path.join(_source(), "part-1.parquet")
-    assert _read(spark, path) == sorted((p, o) for p, o, _ in FILES[1])
+def test_a_plan_that_was_cut_short_is_completed(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-plan-"), "reads")
+    found = spark.range(100).selectExpr("0 AS partition", "id AS offset", "'f' AS file")
+    plan_reads(found.where("offset < 30 or offset > 60"), path, 10)
+    plan_reads(found, path, 10)
+    covered = sorted(o for r in read_ranges(spark, path).collect() for o in range(r.first, r.last + 1))
+    assert covered == list(range(100))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parityflow.plans import windows as PW
 from parityflow.sources.text_files import compact_windows, read_window_lines, write_window_lines
-from parityflow.streaming.windows import END_OF_INPUT, WindowFiles
+from parityflow.streaming.windows import END_OF_INPUT, WindowFiles, start_closing
 
 
 def _utc(v):
@@ -161,26 +161,68 @@ def test_stateless_sink_writes_every_line_and_restarts_cleanly(spark):
     assert {r["file"] for r in again.collect()} == files
 
 
-@pytest.mark.parametrize("drop_late", [True, False])
-def test_window_files_wait_for_close(spark, drop_late):
-    src = _stream_source(spark)
-    files = WindowFiles(spark, tempfile.mkdtemp(prefix="run-close-"), drop_late)
+def _start(stream):
+    return stream.withColumn("window_start", F.window("ts", "1 minute")["start"])
+
+
+def test_window_files_wait_for_close_and_gain_late_lines(spark):
+    files = WindowFiles(spark, tempfile.mkdtemp(prefix="run-close-"))
 
     def deliver(batch, batch_id):
-        lines = batch.withColumn("window_start", F.window("ts", "1 minute")["start"])
-        files.stage(lines, batch_id, "ts")
-        files.stage(lines, batch_id, "ts")  # as a replay does
-        files.write(files.latest())
+        files.stage(_start(batch), batch_id)
+        files.stage(_start(batch), batch_id)  # as a replay does
+        files.write()
 
-    query = _lines_stream(spark, src).writeStream.foreachBatch(deliver).option("checkpointLocation", files.path("checkpoint"))
+    query = _lines_stream(spark, _stream_source(spark)).writeStream.foreachBatch(deliver).option("checkpointLocation", files.path("checkpoint"))
     query.trigger(availableNow=True).start().awaitTermination()
     read = lambda: _by_window(read_window_lines(spark, files.path("files"), ["r"]))
-    first = ["a", "b", "c"] if drop_late else ["a", "b", "c", "late"]
+    first = ["a", "b", "c", "late"]
     assert read() == {"00:00": first, "00:01": ["d"]}
-    files.write(END_OF_INPUT)
+    # A new writer goes on where the last one stopped.
+    WindowFiles(spark, files.root).write(END_OF_INPUT)
     assert read() == {"00:00": first, "00:01": ["d"], "00:02": ["e", "f"]}
 
 
+def test_lines_of_a_half_kept_micro_batch_are_written_later(spark):
+    files = WindowFiles(spark, tempfile.mkdtemp(prefix="run-half-"))
+    at = dt.datetime(2025, 1, 1)
+    lines = lambda *rows: spark.createDataFrame([("r", at + dt.timedelta(minutes=m), v) for m, v in rows], "folder STRING, window_start TIMESTAMP, value STRING")
+    files.stage(lines((0, "a"), (5, "b")), 0)
+    files.stage(lines((0, "c"), (1, "d"), (5, "e")), 1)
+    files.stage(lines((0, "f")), 2)
+    done = files.path("touched/batch=1/_SUCCESS")
+    os.rename(done, files.path("held-back"))
+    files.write(END_OF_INPUT)
+    read = lambda: _by_window(read_window_lines(spark, files.path("files"), ["r"]))
+    assert read() == {"00:00": ["a"], "00:05": ["b"]}
+    os.rename(files.path("held-back"), done)
+    files.write(END_OF_INPUT)
+    assert read() == {"00:00": ["a", "c", "f"], "00:01": ["d"], "00:05": ["b", "e"]}
+
+
+def test_closed_windows_are_final(spark):
+    root, src = tempfile.mkdtemp(prefix="run-final-"), tempfile.mkdtemp(prefix="run-final-src-")
+    # Made-up files of (second of the hour, line).  In the last one, a line is late,
+    # and another comes just as its window is released.
+    batches = [[(5, "a"), (59, "b")], [(30, "c"), (125, "d"), (125, "d")], [(200, "e")], [(10, "late"), (130, "just in time"), (195, "f"), (400, "g")]]
+    for i, rows in enumerate(batches):
+        ts = pa.array([dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s) for s, _ in rows], pa.timestamp("us", tz="UTC"))
+        columns = {"ts": ts, "value": [v for _, v in rows], "offset": pa.array([s for s, _ in rows], pa.int64())}
+        pq.write_table(pa.table(columns), f"{src}/{i}.parquet")
+        os.utime(f"{src}/{i}.parquet", (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+    def run():
+        stream = spark.readStream.schema("ts TIMESTAMP, value STRING, offset BIGINT").option("maxFilesPerTrigger", 1).parquet(src)
+        lines = _start(stream).withColumns({"folder": F.lit("r"), "partition": F.lit(0)})
+        start_closing(lines, root, ["r"], availableNow=True).awaitTermination()
+        return _by_window(read_window_lines(spark, f"{root}/files", ["r"]))
+
+    # The line that is stored twice counts once; the last window stays open.
+    expected = {"00:00": ["a", "b", "c"], "00:02": ["d", "just in time"], "00:03": ["e", "f"]}
+    assert run() == expected
+    assert run() == expected
+
+
 def test_compaction_replaces_files_in_place(spark):
     root = tempfile.mkdtemp(prefix="run-compact-")
     rows = [("a", dt.datetime(2025, 1, 1, 0, m), f"v{m}{i}", b) for m in range(3) for i in range(2) for b in range(1 + (m > 0))]
