@@ -65,6 +65,7 @@ def format_conversations(
     rows = rows.withColumn("piece", F.concat("head", "body", F.lit(END)))
 
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "said")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)  # equal turns follow each other
     opening = F.first(F.when(F.col("role") == "system", F.struct("piece", "tokens"))).over(order)
     rows = rows.select(
         "conv_id",
@@ -72,9 +73,9 @@ def format_conversations(
         F.when(F.col("role") == target_role, F.length("head")).alias("skip"),
         F.length("body").alias("length"),
         opening.alias("opening"),
-        (F.sum("tokens").over(order) - F.col("tokens")).alias("begin"),
-        F.sum("tokens").over(order).alias("end"),
-        (F.sum(F.length("piece")).over(order) - F.length("piece")).alias("at"),
+        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("begin"),
+        F.sum("tokens").over(so_far).alias("end"),
+        (F.sum(F.length("piece")).over(so_far) - F.length("piece")).alias("at"),
     )
     # Turns that begin in the same stretch of tokens make a span; the last of
     # them is a span of its own if it doesn't fit.

@@ -31,14 +31,16 @@ _RAW = re.compile(
 )
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[!?][^>]*>|/[^a-zA-Z][^>]*>)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_VALUES = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s/]|$)", re.IGNORECASE)  # once values are gone
+_UNSEEN = re.compile(r"(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HOLDERS = frozenset("div section nav header footer aside ul ol dl form table figure details fieldset menu".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr caption figcaption summary address br hr".split())
 _BLOCKS = _HOLDERS | _TEXT_BLOCKS | frozenset("html head body article main tbody thead tfoot option".split())
 _MAIN = frozenset(("article", "main"))
-_DROPPED = frozenset("nav footer aside form menu dialog button fieldset".split())
+_DROPPED = frozenset("nav footer aside menu dialog button fieldset".split())
 # Whole names: a "has-sidebar" is no sidebar.
 _DROPPED_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup
@@ -98,9 +100,10 @@ class _Page:
         if name in _DROPPED or (name == "header" and not self.inside):
             return True, False
         if not attributes or name in ("html", "body"):
-            return False, False
+            return False, name == "form"
         named = {w for value in _NAMES.findall(attributes) for w in value.strip("\"'").lower().replace("_", "-").split()}
-        return bool(_HIDDEN.search(attributes)), not named.isdisjoint(_DROPPED_NAMES)
+        hidden = _HIDDEN.search(_VALUES.sub(" ", attributes)) or _UNSEEN.search(attributes)
+        return bool(hidden), name == "form" or not named.isdisjoint(_DROPPED_NAMES)
 
     def _holds_article(self, before: int, mains: int) -> bool:
         """Whether the element that ends here is or holds the page's main
@@ -126,7 +129,9 @@ class _Page:
         while len(self.open) > depth:
             name, begin, before, subtrees, mains, dropped, named = self.open.pop()
             self.inside -= name in _MAIN
-            if dropped or (named and not self._holds_article(before, mains)):
+            # Some sites put the whole page into one form.
+            whole = name == "form" and 2 * (end - begin) > len(self.html)
+            if dropped or (named and not whole and not self._holds_article(before, mains)):
                 del self.blocks[before:], self.subtrees[subtrees:]
             elif name in _HOLDERS and len(self.blocks) > before and not self._is_prose(before, begin, end):
                 subtree = xxhash.xxh64_intdigest(self.html[begin:end]) - (1 << 63)

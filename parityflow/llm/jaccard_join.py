@@ -33,6 +33,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 COORDINATES = 32
 # Points in a leaf of the tree.
 LEAF = 32
+# Documents whose shingles are held together while they are summarised.
+SUMMARY_ROWS = 500
 # Documents compared in one block.
 BLOCK_ROWS = 1024
 # Documents of small blocks that one call takes together.
@@ -102,9 +104,8 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _summaries(words: int, percent: int):
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        # Few documents at a time: their shingles take more room than their text.
+        for batch in (b.slice(at, SUMMARY_ROWS) for b in batches for at in range(0, b.num_rows, SUMMARY_ROWS)):
             ids = batch.column(0)
             sets = [s for part in parts(batch) for s in shingle_sets(part.column(1), words)]
             keys = [meeting_keys(s, percent) for s in sets]

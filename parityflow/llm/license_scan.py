@@ -86,9 +86,10 @@ def find_notices(words: bytes, wanted: list[Notice]) -> Iterator[tuple[Notice, i
             while at >= 0:
                 begins.add(at - offset)
                 at = words.find(piece, at + 1)
-        done = -1
+        done = -len(notice.words)
         for begin in sorted(begins):
-            if begin < done:
+            # The first letters of a notice may be missing.
+            if begin + notice.edits < done:
                 continue
             # A match may begin earlier or end later by as many characters as
             # it has edits, but never leaves its text.

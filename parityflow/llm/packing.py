@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm.tokens import tokenizer_path, word_ids
+from parityflow.llm.tokens import tokenizer_path, word_merges
+from parityflow.llm.words import parts
 from parityflow.plans.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +28,8 @@ END_ID = 2
 # Text per group: enough pieces of every length to fill sequences well, and
 # little enough for one task's memory.
 GROUP_BYTES = 4 << 20
+# Text tokenized at a time.
+PART_BYTES = 512 << 10
 
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
@@ -110,19 +113,16 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer_path(tokenizer, tokenizer_dir))
+        known = word_merges(tokenizer_path(tokenizer, tokenizer_dir))
         step = 4 * sequence_tokens
-        for batch in batches:
-            # Few rows at a time: the ids take more room than the text.
-            for at in range(0, batch.num_rows, 256):
-                rows = []
-                part = batch.slice(at, 256)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = known.encode(text) + end
-                    rows += [(doc_id, i // 4, len(ids) // 4, ids[i : i + step]) for i in range(0, len(ids), step)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)], schema=_PIECES
-                )
+        # Little text at a time: the ids take more room than the text.
+        for part in (p for batch in batches for p in parts(batch, size=PART_BYTES)):
+            ids, starts = known.texts(part.column(1))
+            raw, rows = ids.astype("<u4").tobytes(), []
+            for doc_id, begin, stop in zip(part.column(0).to_pylist(), starts.tolist(), starts[1:].tolist(), strict=False):
+                own = raw[4 * begin : 4 * stop] + end
+                rows += [(doc_id, i // 4, len(own) // 4, own[i : i + step]) for i in range(0, len(own), step)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)], schema=_PIECES)
 
     def pack_group(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         rows = list(zip(*(pieces.column(c).to_pylist() for c in _PIECES.names), strict=True))

@@ -31,6 +31,8 @@ LEAST_CHARS = 5
 LEAST_COUNT = 3
 # A form is at least so many times as frequent as the word.
 FORM_RATIO = 2
+# Text whose words are counted together before they leave a task.
+PART_BYTES = 2 << 20
 # Parts of a word of which near words share all but one.
 SEGMENTS = 4
 # Rows of a larger group are compared in parts of this size.
@@ -89,7 +91,7 @@ def word_counts(
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in parts(batch)):
+        for part in (p for batch in batches for p in parts(batch, size=PART_BYTES)):
             data, starts = text_bytes(part.column(1))
             data, begin, end = _letter_runs(data)
             if not len(begin):

@@ -40,9 +40,11 @@ class WordIds(dict):
     """Maps the text between two spaces to its ids, as little-endian unsigned
     32-bit integers, for a lower-casing tokenizer with ends of words."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        self.remembered = remembered
+
         self.tokenizer = Tokenizer.from_file(path)
         # A text that spells a control token is ordinary text.
         self.tokenizer.encode_special_tokens = True
@@ -59,7 +61,7 @@ class WordIds(dict):
             found = self[word[:-1]] + self[word[-1]]
         else:
             found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < self.remembered:
             self[word] = found
         return found
 
@@ -67,16 +69,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-_word_ids: dict[str, WordIds] = {}
-
-
-def word_ids(path: str) -> WordIds:
-    """The worker's own :class:`WordIds` for the tokenizer file ``path``."""
-    if path not in _word_ids:
-        _word_ids[path] = WordIds(path)
-    return _word_ids[path]
-
-
 def stretch_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where texts can be cut so that a tokenizer which joins no two words gives
     the parts the ids that they have in the whole.
@@ -193,6 +185,29 @@ class ByteMerges:
         return np.concatenate([ids, *alone]), first, sizes
 
 
+class WordMerges:
+    """Encodes stretches with :class:`WordIds`."""
+
+    def __init__(self, path: str):
+        # Words recur before a comma or full stop; the table remembers the rest.
+        self.words = WordIds(path, remembered=20_000)
+
+    def __call__(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [self.words.encode(s.decode()) for s in stretches]
+        sizes = np.array(list(map(len, found)), np.int64) // 4
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes
+
+
+_word_merges: dict[str, StretchIds] = {}
+
+
+def word_merges(path: str) -> StretchIds:
+    """The worker's own table for the tokenizer file ``path``."""
+    if path not in _word_merges:
+        _word_merges[path] = StretchIds(WordMerges(path))
+    return _word_merges[path]
+
+
 _byte_merges: dict[str, StretchIds] = {}
 
 

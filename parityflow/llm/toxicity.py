@@ -45,7 +45,8 @@ _REPORTED = re.compile(
     r"\b(?:said|says|wrote|called|quote|quoted|word|term|dit|disait|écrit|mot|sagte|schrieb|nannte|wort|dijo|escribió|llamó|palabra)\W+(?:\w+\W+){0,2}$",
     re.IGNORECASE,
 )
-_LAST_LETTER = 0x3000
+# No script has letters from here on.
+_LAST_LETTER = 0x323B0
 
 
 @cache

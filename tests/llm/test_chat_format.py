@@ -72,5 +72,15 @@ def test_texts_stay_in_budget_and_repeat_system_and_history(spark):
     assert repeats > 10
 
 
+def test_equal_turns_are_masked_one_by_one(spark):
+    # Made-up turns that were stored twice.
+    rows = [(1, 0, "system", "be kind", "x")] * 2 + [(1, 1, "user", "hi", "x")] + [(1, 2, "assistant", "hello you", "x")] * 2
+    found = format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 1 and found[0].repeated == 0
+    text = found[0].text
+    assert text.count("be kind") == 2
+    assert [span.start for span in found[0].loss] == [i for i in range(len(text)) if text.startswith("hello you", i)]
+
+
 def test_empty_table(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0

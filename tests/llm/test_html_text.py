@@ -38,6 +38,15 @@ def test_names_do_not_drop_the_article():
         assert main_text(page) == "Text"
 
 
+def test_forms_and_hidden_names_keep_the_article():
+    story = "<h1>Head</h1><p>The whole story, told at length</p>"
+    assert main_text(f"<body><form action=/p id=aspnetForm>{story}<div class=menu>Home</div></form></body>") == "Head The whole story, told at length"
+    assert main_text(f"<form><article>{story}<form>Mail <input></form></article></form>") == "Head The whole story, told at length"
+    assert main_text("<article data-title='The hidden truth' title=\"display:none\"><p>Text</p></article>") == "Text"
+    for attributes in ("hidden", "id=a hidden=''", "style='color:red; display: none'", "HIDDEN class='x'"):
+        assert main_text(f"<p>Text</p><div {attributes}><p>Unseen</p></div>") == "Text"
+
+
 def test_template_of_a_host_is_removed(spark):
     notice = "<div><span>Read our rules</span></div>"
     rows = [(i, f"https://A.example/{i}", f"<body>{notice}<div><p>page {i}</p></div>", "x") for i in range(MANY_PAGES)]

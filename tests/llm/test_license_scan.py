@@ -1,6 +1,6 @@
 import re
 
-from parityflow.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from parityflow.llm.license_scan import NOTICES, PHRASES, find_notices, notices, scan_licenses
 
 SCHEMA = "doc_id long, text string, notices string"
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy"
@@ -41,6 +41,16 @@ def test_notices_are_found_with_few_edits(spark):
     assert {k: v for k, v in found.items() if v} == expected
 
 
+def test_a_notice_is_found_whatever_stands_around_it():
+    wanted = notices({MIT.lower(): "mit"})
+    text = MIT.lower()
+    for cut in range(1, 12):
+        damaged = text[:cut] + text[cut + 2 :]
+        expected = [f[3] for f in find_notices(f"other text {damaged}\n".encode(), wanted)]
+        assert [f[3] for f in find_notices(f"{damaged}\n".encode(), wanted)] == expected == [2] or " " in text[cut : cut + 2]
+    assert len([*find_notices(f"{text[2:]}\n{text[2:]} {text[2:]}\n".encode(), wanted)]) == 3
+
+
 def test_notices_need_separate_pieces():
     assert all(len(text) > 15 and text == text.lower() for text in NOTICES)
 

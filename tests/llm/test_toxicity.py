@@ -43,6 +43,11 @@ def test_automaton_equals_edit_distances():
     assert found == expected
 
 
+def test_terms_of_any_script_are_found():
+    texts = pa.array(["너는 바보야", "그는 학생", "この 馬鹿者 が", "plain"])
+    assert hit_features(texts, ("바보", "馬鹿"))[:, 0].astype(bool).tolist() == [True, False, True, False]
+
+
 def test_quotation_is_told_from_abuse():
     texts = pa.array(["you foobar", 'the note "foobar" was read', "she called him a foobar", "a fobar!", None, "", "foobar " * 9000])
     found = hit_features(texts, ("foobar",))
