@@ -37,11 +37,9 @@ ANCHOR_BYTES = 16
 # Text per shard.  What travels to a shard goes together, which compresses well;
 # there, anchors are dealt over so many suffix arrays, which keeps memory low.
 SHARD_BYTES = 8 << 20
-ARRAYS = 8
+ARRAYS = 32
 # Text that one suffix array sorts at most.
-SLICE_BYTES = 4 << 20
-# Documents whose spans or anchors every task may hold.
-BROADCAST_DOCUMENTS = 300_000
+SLICE_BYTES = 2 << 20
 # Strings whose anchors are chosen at a time; places take so many bits.
 _STEP, _PLACE_BITS = 1 << 21, 22
 
@@ -187,7 +185,7 @@ def first_documents(data: np.ndarray, begin: np.ndarray, count: np.ndarray, docs
         least = np.minimum.reduceat(owner[by_rank], fresh)
         group = np.empty(len(places), np.int64)
         group[by_rank] = np.repeat(np.arange(len(fresh)), np.diff(fresh, append=len(order)))
-        strings = text[order[fresh][:, None] + np.arange(size)].view(f"S{size}").ravel() if len(bounds) > 2 else None
+        strings = np.lib.stride_tricks.sliding_window_view(text, size)[order[fresh]].view(f"S{size}").ravel() if len(bounds) > 2 else None
         # Merge with the slices before: look up each string in theirs.
         for other, other_least, _ in sorted_slices:
             at = np.minimum(np.searchsorted(other, strings), len(other) - 1)
@@ -341,7 +339,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     found += _repeats(text, ids[own], at[own], count[own], size)
         return pa.table(dict(zip(("doc_id", "begin", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    around = join_small(texts, shared, "doc_id", max_rows=BROADCAST_DOCUMENTS)
+    around = join_small(texts, shared, "doc_id")
     around = around.mapInArrow(deal_text, "shard long, ids binary, begins binary, ends binary, arrays binary, text binary")
     spans = around.groupBy("shard").applyInArrow(find_repeats, "doc_id long, begin long, end long")
 
@@ -381,7 +379,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.struct("*").alias("row")
     )
-    rows = join_small(rows, spans, "doc_id", "left", max_rows=BROADCAST_DOCUMENTS)
+    rows = join_small(rows, spans, "doc_id", "left")
     none = F.array().cast("array<struct<begin:long,end:long>>")
     rows = rows.withColumn("spans", F.coalesce("spans", none))
     return rows.select(F.col("doc_id").alias("id"), "text", _kept_bytes("text", "spans").alias("kept"), "spans", "row")

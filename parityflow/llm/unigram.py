@@ -10,7 +10,7 @@ own character comes back unchanged, too.
 from __future__ import annotations
 
 import math
-from array import array
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +24,7 @@ from parityflow.plans.tables import table
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
+_STRETCHES = re.compile(r" *+[^ \n]+| +|\n")
 
 
 class DoubleArrayTrie:
@@ -110,46 +111,79 @@ class Unigram(dict):
             self.scores[i] = least
             known.setdefault(piece, i)
         self.trie = DoubleArrayTrie(known)
-
-    def segment(self, text: bytes) -> list[int]:
-        """The ids of the best pieces for ``text``."""
-        best = [(0.0, -1, -1)] + [(-math.inf, -1, -1)] * len(text)
-        for at in range(len(text)):
-            score = best[at][0]
-            if score == -math.inf:
-                continue
-            for end, piece in self.trie.prefixes(text, at):
-                if score + self.scores[piece] > best[end][0]:
-                    best[end] = (score + self.scores[piece], at, piece)
-        found, end = [], len(text)
-        while end:
-            _, end, piece = best[end]
-            found.append(piece)
-        return found[::-1]
-
-    def __missing__(self, stretch: str) -> bytes:
-        found = array("I", self.segment(stretch.encode("utf-8", "replace"))).tobytes()
-        if len(self) < REMEMBERED_WORDS:
-            self[stretch] = found
-        return found
-
-    def _stretches(self, line: str) -> Iterator[str]:
-        """Words with the spaces before them: no piece reaches further."""
-        words, spaces = line.split(" "), ""
-        yield words[0]
-        for word in words[1:]:
-            spaces += " "
-            if word:
-                yield spaces + word
-                spaces = ""
-        yield spaces
+        self.base, self.check, self.value = (np.array(x, np.int64) for x in (self.trie.base, self.trie.check, self.trie.value))
+        self.gains = np.array(self.scores)
+
+    def segment(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of the best pieces for each of ``texts``, as bytes.
+
+        All texts advance together: first down the trie, a byte at a time, then
+        over their places, from each of which the best way so far goes on.
+        """
+        lengths = np.array([len(t) for t in texts], np.int64)
+        data = np.frombuffer(b"".join(texts) + b"\0", np.uint8)
+        # Each text has one place more than bytes, for its end.
+        last = np.cumsum(lengths + 1) - 1
+        first = last - lengths
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        at = np.arange(len(owner)) + owner
+        ends, node, begin, found = last[owner], np.zeros(len(at), np.int64), at, []
+        byte = np.arange(len(owner))
+        while len(at):
+            child = self.base[node] + data[byte] + 1
+            inside = np.flatnonzero(child < len(self.check))
+            inside = inside[self.check[child[inside]] == node[inside]]
+            node, begin, at, byte, ends = child[inside], begin[inside], at[inside] + 1, byte[inside] + 1, ends[inside]
+            piece = self.value[node]
+            known = np.flatnonzero(piece >= 0)
+            found.append((begin[known], at[known], piece[known]))
+            more = np.flatnonzero(at < ends)
+            node, begin, at, byte, ends = node[more], begin[more], at[more], byte[more], ends[more]
+        if not found:
+            return [b""] * len(texts)
+        begin, end, piece = map(np.concatenate, zip(*found, strict=True))
+        # By place within the text; there, no two pieces end at the same place.
+        place = begin - first[np.searchsorted(last, begin)]
+        order = np.argsort(place, kind="stable")
+        begin, end, piece = begin[order], end[order], piece[order]
+        gain = self.gains[piece]
+        size = int(last[-1]) + 1
+        best, back, by = np.full(size, -np.inf), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        best[first], started = 0, np.zeros(size, bool)
+        started[first] = True
+        bounds = np.flatnonzero(np.diff(place[order], prepend=-1, append=-1)).tolist()
+        for low, high in zip(bounds, bounds[1:], strict=False):
+            to = end[low:high]
+            score = best[begin[low:high]] + gain[low:high]
+            better = score > best[to]
+            to = to[better]
+            best[to], back[to], by[to] = score[better], begin[low:high][better], piece[low:high][better]
+        # Back from the ends; a text's pieces lie in order of their places.
+        used, here = np.zeros(size, bool), last[lengths > 0]
+        while len(here):
+            used[here] = True
+            here = back[here]
+            here = here[~started[here]]
+        ids = by[used].astype("<u4").tobytes()
+        count = np.append(0, np.cumsum(used))
+        cuts = (4 * count[np.append(first, size)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each of ``texts``; an empty one has none."""
+        # Words with the spaces before them: no piece reaches further.
+        stretches = [_STRETCHES.findall(" " + text) if text else [] for text in texts]
+        new = list({s for found in stretches for s in found if s not in self})
+        self.update(zip(new, self.segment([s.encode("utf-8", "replace") for s in new]), strict=True))
+        ids = [b"".join(map(self.__getitem__, found)) for found in stretches]
+        if len(self) > REMEMBERED_WORDS:
+            for stretch in new:
+                del self[stretch]
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``; an empty one has none."""
-        if not text:
-            return b""
-        lines = (" " + text).split("\n")
-        return self["\n"].join(b"".join(map(self.__getitem__, self._stretches(line))) for line in lines)
+        """The ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded.  Ids cut out of a text's may begin or end
@@ -175,7 +209,7 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = unigram(tokenizer_path(model, model_dir))
         for part in (p for batch in batches for p in parts(batch)):
-            ids = [pieces.encode(text or "") for text in part.column(1).to_pylist()]
+            ids = pieces.encode_all([text or "" for text in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -14,6 +14,18 @@ def model():
     return unigram(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
+def _ids(found):
+    return memoryview(found).cast("I").tolist()
+
+
+@given(st.lists(st.text()))
+@settings(max_examples=100, deadline=None)
+def test_texts_together_equal_each_alone(model, texts):
+    data = [t.encode() for t in texts]
+    assert model.segment(data) == [model.segment([d])[0] for d in data]
+    assert model.encode_all(texts) == [model.encode(t) for t in texts]
+
+
 def test_trie_finds_every_prefix():
     random.seed(1)
     keys = {bytes(random.choice(b"\x00ab\xff") for _ in range(random.randrange(1, 7))): i for i in range(300)}
@@ -37,15 +49,15 @@ def test_best_pieces_equal_an_exhaustive_search(model):
         return max((known[text[:i]] + best(text[i:]) for i in range(1, len(text) + 1) if text[:i] in known), default=-math.inf) if text else 0.0
 
     for text in (" the", " thinking", "été", " a▁b", "  two", "世界𝄞"):
-        ids = model.segment(text.encode())
+        ids = _ids(model.segment([text.encode()])[0])
         assert b"".join(model.pieces[i] for i in ids) == text.encode()
         assert math.isclose(sum(model.scores[i] for i in ids), best(text.encode()))
 
 
 def test_words_are_separate(model):
     for text in ("one  two\n three   ", "\n\n", " ", "a\n b", "x" * 50):
-        whole = model.segment((" " + text).encode())
-        assert math.isclose(sum(model.scores[i] for i in whole), sum(model.scores[i] for i in memoryview(model.encode(text)).cast("I")))
+        whole = _ids(model.segment([(" " + text).encode()])[0])
+        assert math.isclose(sum(model.scores[i] for i in whole), sum(model.scores[i] for i in _ids(model.encode(text))))
 
 
 def test_odd_rows(spark):
