@@ -16,7 +16,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +146,7 @@ class Automaton:
         return begin[hit[order]], end[hit[order]], edits[order]
 
 
-_automaton = cache(Automaton.of)
+_automaton = lru_cache(maxsize=1)(Automaton.of)
 
 
 def is_quoted(text: str, begin: int, end: int) -> bool:

@@ -60,13 +60,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _grow(n: int) -> None:
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers at least, and their inverses.  Workers live long,
+    so they keep those for usual parts only."""
     global _powers, _inverses
-    if len(_powers) < n:
-        size = n + n // 8
-        with np.errstate(over="ignore"):
-            _powers = np.cumprod(np.full(size, _BASE, np.uint64)) * np.uint64(pow(_BASE, -1, 1 << 64))
-            _inverses = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_BASE)
+    if n <= len(_powers):
+        return _powers, _inverses
+    size = max(n, PART_BYTES + PART_BYTES // 8)
+    inverse = pow(_BASE, -1, 1 << 64)
+    powers = np.cumprod(np.full(size, _BASE, np.uint64)) * np.uint64(inverse)
+    inverses = np.cumprod(np.full(size, inverse, np.uint64)) * np.uint64(_BASE)
+    if size <= 2 * PART_BYTES:
+        _powers, _inverses = powers, inverses
+    return powers, inverses
 
 
 def hashed_words(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,10 +87,10 @@ def hashed_words(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tup
 def hashed_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which may overlap.  Spans that
     differ in zero bytes at their end alone have equal hashes."""
-    _grow(len(data) + 1)
+    powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * _inverses[begin])
+    np.cumsum(data * powers[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * inverses[begin])
 
 
 def phrase_hashes(words: np.ndarray, count: int) -> np.ndarray:
