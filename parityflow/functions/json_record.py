@@ -76,7 +76,7 @@ def field_text(fields: Column, name: str, value: Column) -> Column:
     text = F.try_variant_get(fields[name], "$", "string")
     spelled = F.regexp_extract(F.regexp_extract(value, _FLAT_OBJECT, 0), _SPELLED % name, 1)
     is_number = F.schema_of_variant(fields[name]).rlike(_NUMBER_TYPES)
-    return F.when(is_number & (spelled != ""), spelled).otherwise(text)
+    return F.when(is_number, F.when(spelled != "", spelled).otherwise(text)).otherwise(text)
 
 
 def field_columns(parsed: Column, value: Column) -> list[Column]:
@@ -85,8 +85,9 @@ def field_columns(parsed: Column, value: Column) -> list[Column]:
     every field (``_kind_<field>``), the age as an integer (``_age_int``),
     and the parse flags ``_malformed``, ``_unknown`` and ``_repeats_inside``.
 
-    The parse refuses an object in a field that repeats one of its own keys.
-    Only messages it refused are read again, as text, to tell those."""
+    The parse refuses an object in a field that repeats one of its own keys,
+    though a later value of the field may replace it.  Only messages it refused
+    are read again, as text, to tell those whose last value is such an object."""
     v = parsed["v"]
     keys = parsed["keys"]
     cols = [field_text(v, f, value).alias(f) for f in TEXT_FIELDS]
@@ -95,8 +96,13 @@ def field_columns(parsed: Column, value: Column) -> list[Column]:
     cols.append(F.try_variant_get(v["age"], "$", "int").alias("_age_int"))
     refused = v.isNull() | v[CORRUPT].isNotNull() | keys.isNull()
     again = F.from_json(value, _TEXT_SCHEMA, _PARSE_OPTIONS)
-    repeats = F.when(refused & keys.isNotNull(), again.isNotNull() & again[CORRUPT].isNull()).otherwise(False)
-    cols += [refused.alias("_malformed"), repeats.alias("_repeats_inside")]
+    complete = refused & keys.isNotNull() & again.isNotNull() & again[CORRUPT].isNull()
+    nested = F.lit(False)
+    for f in PERSON_FIELDS:
+        read = F.try_variant_get(v[f], "$", "string")
+        nested = nested | (F.coalesce(again[f].rlike(r"\A[{\[]"), F.lit(False)) & ~again[f].eqNullSafe(read))
+    cols.append(F.when(refused, ~F.coalesce(complete, F.lit(False))).otherwise(False).alias("_malformed"))
+    cols.append(F.when(refused, F.coalesce(complete & nested, F.lit(False))).otherwise(False).alias("_repeats_inside"))
     known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
     cols.append(F.coalesce(F.size(F.array_except(keys, known)) > 0, F.lit(False)).alias("_unknown"))
     return cols
@@ -131,7 +137,7 @@ def reject_reason(value: Column) -> Column:
     uid_absent = kind["uid"].isNull() | (kind["uid"] == "VOID")
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(F.col("_malformed") & ~F.col("_repeats_inside"), F.lit("malformed_json"))
+        .when(F.col("_malformed"), F.lit("malformed_json"))
         .when(F.col("_unknown"), F.lit("unknown_field"))
         .when(F.col("_repeats_inside") | wrong_type, F.lit("wrong_type"))
         .when(dob_absent, F.lit("missing_dob"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parityflow.functions.dates import birth_date, completed_years, minute_start, utc_date
 from parityflow.operators.commits import resume_offsets, with_commit
 from parityflow.operators.commits import resume_positions as positions_report
+from parityflow.operators.gaps import missing_stretches
 from parityflow.operators.people import classified_messages, enriched, routed
 from parityflow.operators.records import decoded, message_strings, rejects, valid
 from parityflow.operators.routing import filter_routes, is_even, with_encoded
@@ -205,6 +206,12 @@ def commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def missing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of offsets that the stored topics lack and when they fell,
+    to see what was lost before a topic is reprocessed."""
+    return missing_stretches(table(spark, tables_dir, "topic_records"))
+
+
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume offset, records still waiting and commit flag per partition
     of a stopped consumer."""
@@ -247,3 +254,14 @@ SELECT p.topic, p."partition", p.resume_offset, count(r."offset") AS pending, p.
 FROM p LEFT JOIN r ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" >= p.resume_offset
 GROUP BY p.topic, p."partition", p.resume_offset, p.committed
 """
+
+# The same for missing_offsets.
+MISSING_OFFSETS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+p AS (
+  SELECT *, lag("offset") OVER w AS before, lag("timestamp") OVER w AS before_gap
+  FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", before + 1 AS first_missing, "offset" - 1 AS last_missing,
+  "offset" - before - 1 AS missing, before_gap, "timestamp" AS after_gap
+FROM p WHERE "offset" > before + 1
+"""

@@ -72,6 +72,15 @@ def test_resume_positions_match_sql(spark, tables):
     assert _rows(df.collect(), cols) == exp
 
 
+def test_missing_offsets_match_sql(spark, tables):
+    from parityflow.plans import messages as M
+
+    d, con = tables
+    df = M.missing_offsets(spark, d)
+    cur = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in df.columns)} FROM ({M.MISSING_OFFSETS_SQL})")
+    assert _rows(df.collect(), df.columns) == sorted(tuple(_utc(v) for v in r) for r in cur.fetchall())
+
+
 def test_sink_and_compaction_reports(spark):
     d = data_dir("sf0.001")
     stored = {r.line_id: r for r in spark.read.parquet(os.path.join(d, "line_batches.parquet")).collect()}
