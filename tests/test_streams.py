@@ -100,3 +100,8 @@ def test_a_plan_that_was_cut_short_is_completed(spark):
     plan_reads(found, path, 10)
     covered = sorted(o for r in read_ranges(spark, path).collect() for o in range(r.first, r.last + 1))
     assert covered == list(range(100))
+
+
+def test_a_run_tells_whether_it_has_ended(spark):
+    path, root = _add(tempfile.mkdtemp(prefix="run-src-"), 1, FILES[0]), tempfile.mkdtemp(prefix="run-out-")
+    assert start_stream(spark, TopicInput(path), root, _keep(root)).awaitTermination(5)
