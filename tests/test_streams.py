@@ -105,3 +105,13 @@ def test_a_plan_that_was_cut_short_is_completed(spark):
 def test_a_run_tells_whether_it_has_ended(spark):
     path, root = _add(tempfile.mkdtemp(prefix="run-src-"), 1, FILES[0]), tempfile.mkdtemp(prefix="run-out-")
     assert start_stream(spark, TopicInput(path), root, _keep(root)).awaitTermination(5)
+
+
+def test_shares_go_through_partitions_side_by_side(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-plan-"), "reads")
+    found = spark.range(60_000).selectExpr("int(id % 3) AS partition", "id div 3 AS offset", "'f' AS file")
+    plan_reads(found, path, 15_000)
+    shares = {}
+    for r in read_ranges(spark, path).collect():
+        shares.setdefault(r.share, set()).add(r.partition)
+    assert shares == {share: {0, 1, 2} for share in range(4)}
