@@ -6,10 +6,13 @@ the smaller count, so a tree of bounding boxes over the points skips whole
 branches of pairs that can't be similar enough.  What is left is compared
 shingle by shingle.
 
-Which documents share a tree is decided without comparing them: a pair within
-the threshold differs in at most ``d`` shingles, so of more than ``d`` ranges
-of hash values some hold the very same shingles in both.  Documents meet where
-the content of such a range agrees.  No pair that is similar enough is missed.
+Which documents share a tree is decided before that: a pair within the
+threshold differs in at most ``d`` shingles, so of more than ``d`` ranges of
+hash values some hold the very same shingles in both.  Documents meet where the
+content of such a range agrees, and are joined if their counts of shingles in
+small groups allow that they are similar.  Passages that many documents have
+therefore don't chain these into ever larger clusters.  No pair that is similar
+enough is missed.
 """
 
 from __future__ import annotations
@@ -39,6 +42,10 @@ SUMMARY_ROWS = 500
 BLOCK_ROWS = 1024
 # Documents of small blocks that one call takes together.
 CALL_ROWS = 128
+# The same where only their counts are compared.
+COUNTED_ROWS = 4096
+# Shingles for each count, on average; the fewer, the more a count tells.
+COUNTED_SHINGLES = 8
 
 _SUMMARY = pa.schema(
     [
@@ -47,7 +54,7 @@ _SUMMARY = pa.schema(
         ("low", pa.int64()),
         ("high", pa.int64()),
         ("keys", pa.list_(pa.int64())),
-        ("near", pa.list_(pa.int64())),
+        ("counts", pa.binary()),
     ]
 )
 
@@ -102,36 +109,29 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def shingle_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles have each value of their last bits; a larger set is
+    counted by more bits."""
+    width = 1 << max(3, (len(shingles) // COUNTED_SHINGLES).bit_length())
+    return np.bincount((shingles & np.uint64(width - 1)).astype(np.intp), minlength=width).astype(np.uint32)
+
+
 def _summaries(words: int, percent: int):
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Few documents at a time: their shingles take more room than their text.
         for batch in (b.slice(at, SUMMARY_ROWS) for b in batches for at in range(0, b.num_rows, SUMMARY_ROWS)):
-            ids = batch.column(0)
             sets = [s for part in parts(batch) for s in shingle_sets(part.column(1), words)]
             keys = [meeting_keys(s, percent) for s in sets]
-            # Of the documents here that share a key, only the first takes it
-            # along; the others name that document instead.
-            owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            flat = np.concatenate(keys)
-            order = np.argsort(flat, kind="stable")
-            fresh = np.ones(len(flat), bool)
-            fresh[1:] = flat[order][1:] != flat[order][:-1]
-            leader = owner[order][np.maximum.accumulate(np.where(fresh, np.arange(len(flat)), 0))]
-            near = np.unique(np.stack([owner[order], leader], 1)[~fresh], axis=0)
-            near = near[near[:, 0] != near[:, 1]]
-            kept = np.sort(order[fresh])
-            lists = lambda rows, values: pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(rows, np.arange(len(sets) + 1)), pa.int32()), values
-            )
+            offsets = np.cumsum([0, *map(len, keys)])
             with np.errstate(over="ignore"):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids,
+                        batch.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum() for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mix(s).sum() for s in sets], np.uint64).view(np.int64)),
-                        lists(owner[kept], pa.array(flat[kept].view(np.int64))),
-                        lists(near[:, 0], ids.take(pa.array(near[:, 1]))),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
+                        pa.array([shingle_counts(s).tobytes() for s in sets], pa.binary()),
                     ],
                     schema=_SUMMARY,
                 )
@@ -155,6 +155,27 @@ class Groups:
         self.parent[max(x, y)] = min(x, y)
 
 
+def maybe_similar(counts: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets whose :func:`shingle_counts` allow that they are similar
+    enough, as many as join all such sets.  ``sides`` as in :func:`similar_sets`."""
+    widths, joined = np.array([len(c) for c in counts]), np.arange(len(counts))
+    for width in np.unique(widths).tolist():
+        own = widths == width
+        # Much larger sets can't be similar; counts of somewhat larger ones are added up.
+        rows = np.flatnonzero((widths >= width) & (sizes * percent <= sizes[own].max() * 100))
+        table = np.stack([counts[i].reshape(-1, width).sum(0) for i in rows.tolist()])
+        for at in np.flatnonzero(own[rows]).tolist():
+            x = rows[at]
+            apart = (joined[rows] != joined[x]) & (~own[rows] | (rows > x)) & ((sides[rows] != sides[x]) | (sides[x] == WITHIN))
+            others = np.flatnonzero(apart)
+            if len(others):
+                shared = np.minimum(table[at], table[others]).sum(1)
+                found = rows[others[(100 + percent) * shared >= percent * (sizes[x] + sizes[rows[others]])]]
+                groups, first = np.unique(joined[found], return_index=True)
+                yield from ((int(x), int(y)) for y in found[first])
+                joined[np.isin(joined, groups)] = joined[x]
+
+
 class CountTree:
     """Bounding boxes over points, split at the median of the widest side."""
 
@@ -220,22 +241,39 @@ def similar_documents(
     without an identifier has a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, low long, high long, keys array<long>, near array<long>"
+    schema = "doc_id long, n_shingles long, low long, high long, keys array<long>, counts binary"
     summary = texts.mapInArrow(_summaries(words, percent), schema).checkpoint()
 
-    filled = summary.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "low", "high")
+    filled = summary.where("n_shingles > 0 and doc_id is not null")
     content = ["n_shingles", "low", "high"]
     equal = filled.groupBy(*content).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    copies = join_small(filled, equal, content).where("doc_id != first").select("doc_id", "first").checkpoint()
-
-    keys = summary.select("doc_id", F.explode("keys").alias("key"))
-    met = keys.select("doc_id", F.min("doc_id").over(Window.partitionBy("key")).alias("first"))
-    met = met.where("doc_id != first").unionByName(summary.select("doc_id", F.explode("near").alias("first")))
-    clusters = components(met.distinct())
+    copies = join_small(filled.select("doc_id", *content), equal, content).where("doc_id != first").select("doc_id", "first").checkpoint()
 
     # Copies of a set are linked already; one of them stands for all.
-    members = join_small(clusters, copies.select(F.col("doc_id").alias("node")), "node", "left_anti")
-    members = pair_blocks(members.withColumnRenamed("node", "doc_id"), "component", "doc_id", BLOCK_ROWS)
+    single = join_small(filled, copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    of_key = Window.partitionBy("key")
+    met = single.select("doc_id", F.explode("keys").alias("key")).select(
+        "doc_id", F.count(F.lit(1)).over(of_key).alias("size"), F.bit_xor(F.xxhash64("doc_id")).over(of_key).alias("among")
+    )
+    # The same documents often share many keys, but need to meet once.
+    met = pair_blocks(met.where("size > 1").select("doc_id", "among").distinct().checkpoint(), "among", "doc_id", COUNTED_ROWS)
+    met = met.drop("among").checkpoint()
+
+    def meet(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, blocks, sides, sizes = (rows.column(c).to_numpy() for c in ("doc_id", "block", "side", "n_shingles"))
+        order, counts = np.lexsort([ids, blocks]), rows.column("counts")
+        links = []
+        for block in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+            found = [np.frombuffer(counts[int(i)].as_py(), np.uint32) for i in block]
+            links += [(ids[block[x]], ids[block[y]]) for x, y in maybe_similar(found, sizes[block], sides[block], percent)]
+        links = np.unique(np.array(links, np.int64).reshape(-1, 2), axis=0)
+        return pa.table({"doc_id": links[:, 0], "first": links[:, 1]})
+
+    counted = met.join(single.select("doc_id", "n_shingles", "counts"), "doc_id")
+    counted = counted.withColumn("call", F.pmod("block", F.lit(met.count() // COUNTED_ROWS + 1)))
+    clusters = components(counted.groupBy("call").applyInArrow(meet, "doc_id long, first long"))
+    members = pair_blocks(clusters.withColumnRenamed("node", "doc_id"), "component", "doc_id", BLOCK_ROWS)
     members = members.drop("component").checkpoint()
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

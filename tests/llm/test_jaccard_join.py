@@ -52,6 +52,25 @@ def test_equals_brute_force(spark, monkeypatch, words, percent, block_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), best.get(i, i)) for i, s in sets.items()}
 
 
+def test_a_common_passage_joins_no_cluster(spark, monkeypatch):
+    """Made-up texts that share a fifth of their words are never compared in full."""
+    random.seed(3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{passage} {' '.join(f'w{random.randrange(10**9)}' for _ in range(240))}", "x") for i in range(300)]
+    rows += [(1000 + i, f"{t} more", "x") for i, t, _ in rows[:5]]
+    clusters = []
+    pair_blocks = jaccard_join.pair_blocks
+
+    def noted(found, key, *rest):
+        clusters.append([r["count"] for r in found.groupBy(key).count().collect()])
+        return pair_blocks(found, key, *rest)
+
+    monkeypatch.setattr(jaccard_join, "pair_blocks", noted)
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i % 1000 for i, _, _ in rows}
+    assert max(clusters[0]) > 2 and clusters[-1] == [2] * 5
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", None), (2, "other words", "y"), (None, "a b c d e f", "z"), (4, None, "x")]
     kept = drop_similar(spark.createDataFrame(rows, SCHEMA))
