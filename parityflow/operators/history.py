@@ -44,7 +44,8 @@ def versions(people: DataFrame) -> DataFrame:
     later = Window.partitionBy("uid").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.withColumn("starts", starts).withColumn("next", F.last("starts", ignorenulls=True).over(later))
 
-    found = changes.join(hours.select("uid", "hour", "goes_on", "next"), ["uid", "hour"])
+    # Both sides grow with the records.  Spark takes them for small, as it can't tell how long parsed text is.
+    found = changes.join(hours.select("uid", "hour", "goes_on", "next").hint("merge"), ["uid", "hour"])
     found = found.where(~(F.col("opens") & F.col("goes_on")))
     until = F.coalesce(F.lead("timestamp").over(in_hour), F.col("next"))
     return found.select("uid", "details.*", F.col("timestamp").alias("valid_from"), until.alias("valid_to"))

@@ -88,3 +88,10 @@ def test_missing_offsets(spark, model, stretch):
     got = [tuple(r) for r in missing_stretches(messages.table(spark, d, "topic_records"), stretch).collect()]
     want = set(_gaps(raw))
     assert len(got) == len(want) and set(got) == want
+
+
+def test_history_broadcasts_no_table_of_people(spark, capsys):
+    details = [f"string(id) AS {c}" for c in ("uid", "name", "address", "dob")]
+    versions(spark.range(9).selectExpr(*details, "timestamp_seconds(id) AS timestamp", "id AS offset", "0 AS partition")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
