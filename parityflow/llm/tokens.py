@@ -15,6 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from parityflow.llm.kept import kept
 from parityflow.llm.words import hashed_spans, text_bytes
 
 # Words a worker remembers; later ones are tokenized each time.
@@ -198,21 +199,19 @@ class WordMerges:
         return np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes
 
 
-_word_merges: dict[str, StretchIds] = {}
+def _word_table(path: str) -> StretchIds:
+    return StretchIds(WordMerges(path))
 
 
 def word_merges(path: str) -> StretchIds:
     """The worker's own table for the tokenizer file ``path``."""
-    if path not in _word_merges:
-        _word_merges[path] = StretchIds(WordMerges(path))
-    return _word_merges[path]
+    return kept(_word_table, path)
 
 
-_byte_merges: dict[str, StretchIds] = {}
+def _byte_table(path: str) -> StretchIds:
+    return StretchIds(ByteMerges(path))
 
 
 def byte_merges(path: str) -> StretchIds:
     """The worker's own table for the file of ranks ``path``."""
-    if path not in _byte_merges:
-        _byte_merges[path] = StretchIds(ByteMerges(path))
-    return _byte_merges[path]
+    return kept(_byte_table, path)

@@ -16,13 +16,14 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parityflow.llm.kept import kept
 from parityflow.llm.words import parts
 from parityflow.operators.joins import join_small
 from parityflow.plans.tables import table
@@ -146,7 +147,8 @@ class Automaton:
         return begin[hit[order]], end[hit[order]], edits[order]
 
 
-_automaton = lru_cache(maxsize=1)(Automaton.of)
+def _automaton(terms: tuple[str, ...]) -> Automaton:
+    return Automaton.of(terms)
 
 
 def is_quoted(text: str, begin: int, end: int) -> bool:
@@ -162,7 +164,7 @@ def hit_features(texts: pa.Array, terms: tuple[str, ...]) -> np.ndarray:
     texts = [t or "" for t in texts.to_pylist()]
     whole = "\n".join(texts) + "\n"
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    begin, end, edits = _automaton(terms).hits(np.frombuffer(whole.encode("utf-32-le", "replace"), np.uint32))
+    begin, end, edits = kept(_automaton, terms).hits(np.frombuffer(whole.encode("utf-32-le", "replace"), np.uint32))
     quoted = np.array([is_quoted(whole, b, e) for b, e in zip(begin.tolist(), end.tolist(), strict=True)], bool)
     owner = np.searchsorted(starts, begin, "right") - 1
     count = lambda which: np.bincount(owner[which], minlength=len(texts))
