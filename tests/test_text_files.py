@@ -45,3 +45,18 @@ def test_lines_of_a_folder_may_come_in_many_parts(spark):
     write_window_files(lines, root)
     found = {name.partition("/")[0]: sorted(map(int, text.split())) for name, text in _files(root).items()}
     assert found == {"route=a": list(range(0, 25_000, 5)), "route=b": [i for i in range(25_000) if i % 5]}
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-listing-")
+    write_window_files(_lines(spark, *(("a", m, str(m), 0) for m in range(200))), root)
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list window folders")
+    try:
+        lines = read_window_lines(spark, root)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert lines.count() == 200
