@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parityflow.llm.kept import give_back, let_go
 from parityflow.llm.tokens import tokenizer_path, word_merges
 from parityflow.llm.words import parts
 from parityflow.plans.tables import table
@@ -29,7 +30,7 @@ END_ID = 2
 # little enough for one task's memory.
 GROUP_BYTES = 4 << 20
 # Text tokenized at a time.
-PART_BYTES = 512 << 10
+PART_BYTES = 128 << 10
 
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
@@ -114,6 +115,7 @@ def pack_documents(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_merges(tokenizer_path(tokenizer, tokenizer_dir))
+        give_back()
         step = 4 * sequence_tokens
         # Little text at a time: the ids take more room than the text.
         for part in (p for batch in batches for p in parts(batch, size=PART_BYTES)):
@@ -125,6 +127,8 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)], schema=_PIECES)
 
     def pack_group(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        # All texts are tokenized by now, and the sorted pieces take room too.
+        let_go()
         rows = list(zip(*(pieces.column(c).to_pylist() for c in _PIECES.names), strict=True))
         rows.sort(key=lambda r: (-len(r[3]), r[0] is None, r[0] or 0, r[1], r[3]))
         first = key[0].as_py() << 32

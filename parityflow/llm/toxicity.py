@@ -269,7 +269,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     share = F.col("t") / size[1] / ((F.col("c") + 0.5) / size[0])
     frequent = counts.where(share >= LEAST_RATIO)
     telling = telling_counts([tuple(r) for r in frequent.groupBy("t", "c").count().collect()], counts.count(), size[1], size[0])
-    telling = docs.sparkSession.createDataFrame(telling, "t long, c long")
+    # Rows given as a list would go through Python workers of their own, which stay.
+    telling = pa.table({"t": pa.array((t for t, _ in telling), pa.int64()), "c": pa.array((c for _, c in telling), pa.int64())})
+    telling = docs.sparkSession.createDataFrame(telling)
     terms = choose_terms({r.stem: r.t for r in join_small(frequent, telling, ["t", "c"]).collect()})
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

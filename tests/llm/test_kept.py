@@ -1,7 +1,8 @@
 import gc
+import os
 import weakref
 
-from parityflow.llm.kept import kept
+from parityflow.llm.kept import give_back, kept, let_go
 
 
 class Large:
@@ -22,3 +23,25 @@ def test_one_value_is_kept_and_gone_before_the_next_is_made():
     assert kept(Large, "b").others == 0
     assert kept(Large, "a").others == 0
     assert len(made) == 3
+
+
+def test_a_value_is_gone_once_let_go():
+    value = weakref.ref(kept(Large, "c"))
+    let_go()
+    gc.collect()
+    assert value() is None
+
+
+def used_mb():
+    with open("/proc/self/statm") as sizes:
+        return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+def test_freed_memory_goes_back_to_the_system():
+    values = [bytes(1000) for _ in range(200_000)]
+    # What stays lies between what is freed.
+    values = values[::500]
+    before = used_mb()
+    give_back()
+    assert before - used_mb() > 100
+    assert len(values) == 400
